@@ -40,7 +40,7 @@ def day_first_text_to_date(text: Column) -> Column:
     short = year.try_cast("int")
     full = F.when(F.length(year) == 2, F.when(short < 69, short + 2000).otherwise(short + 1900)).otherwise(short)
     iso = F.concat_ws("-", F.lpad(full.cast("string"), 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def parse_day_first(text: Column, cell_type: Column) -> Column:
