@@ -11,11 +11,8 @@ from hydrospark.functions.text import strip_ws
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def parse_number(text: Column, cell_type: Column | None = None) -> Column:
-    """Text to double; decimal commas, NaN, Inf, dashes and error cells give NULL."""
+def parse_number(text: Column) -> Column:
+    """Text to double whatever the cell type; decimal commas, NaN, Inf, dashes and error texts give NULL."""
     t = strip_ws(text)
     value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    value = F.when(F.abs(value) < F.lit(float("inf")), value)
-    if cell_type is not None:
-        value = F.when(cell_type != "e", value)
-    return value
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

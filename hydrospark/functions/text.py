@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading or trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character Python counts as white space: ASCII blanks, no-break and other Unicode spaces.
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
 
 def strip_ws(col: Column) -> Column:
-    """The text without leading and trailing white space."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """The text without leading and trailing white space (Unicode-aware, no regular expression)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_used(col: Column) -> Column:

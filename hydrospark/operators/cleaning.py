@@ -80,7 +80,7 @@ def repeated_rows(layout: DataFrame, cells: DataFrame) -> DataFrame:
     Rows are grouped by their exact cell content, so a very large sheet is
     spread over many groups rather than held by one task.
     """
-    dc = data_cells(layout, cells)
+    dc = data_cells(layout, cells, ("instrument",))
     signatures = dc.groupBy(*SHEET_KEY, "row_pos", "instrument").agg(
         F.array_sort(F.collect_list(F.struct("col_pos", "text"))).alias("_cells")
     )

@@ -45,9 +45,14 @@ def header_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def promote_header(cells: DataFrame) -> DataFrame:
-    """The used cells of each sheet's header row: ``export_id, sheet_pos, header_row, col_pos, header``."""
-    hr = header_rows(cells)
+def promote_header(cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The used cells of each sheet's header row: ``export_id, sheet_pos, header_row, col_pos, header``.
+
+    ``rows`` is the output of :func:`header_rows` when the caller has
+    already stored it; a stored table carries its size, so the planner can
+    broadcast it when it is small and fall back to a shuffle join otherwise.
+    """
+    hr = header_rows(cells) if rows is None else rows
     c = cells.alias("c")
     joined = c.join(
         hr.alias("h"),
@@ -65,6 +70,21 @@ def promote_header(cells: DataFrame) -> DataFrame:
     )
 
 
+def _named(headers: DataFrame) -> DataFrame:
+    """Add ``name``, the unique snake_case name of each header cell within its sheet.
+
+    The Python name function runs once per distinct header spelling, not
+    once per cell: the distinct spellings are few however many sheets there
+    are, and they are joined back to the cells.
+    """
+    spellings = headers.select("header").distinct().withColumn("_base", snake_name_udf(F.col("header")))
+    named = headers.join(spellings, "header", "left")
+    w = Window.partitionBy("export_id", "sheet_pos", "_base").orderBy("col_pos")
+    rn = F.row_number().over(w)
+    named = named.withColumn("name", F.when(rn == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), rn.cast("string"))))
+    return named.drop("_base")
+
+
 def normalize_headers(headers: DataFrame, exports: DataFrame) -> DataFrame:
     """Unique ASCII snake_case names for the header cells of wells exports.
 
@@ -72,40 +92,37 @@ def normalize_headers(headers: DataFrame, exports: DataFrame) -> DataFrame:
     ones ``_2``, ``_3`` by column position.
     """
     wells = exports.filter(F.col("kind") == "wells").select("export_id")
-    named = headers.join(wells, "export_id", "left_semi").withColumn("_base", snake_name_udf(F.col("header")))
-    w = Window.partitionBy("export_id", "sheet_pos", "_base").orderBy("col_pos")
-    rn = F.row_number().over(w)
-    named = named.withColumn("name", F.when(rn == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), rn.cast("string"))))
+    named = _named(headers.join(wells, "export_id", "left_semi"))
     return named.select("export_id", "sheet_pos", "col_pos", "header", "name")
 
 
-def header_fields(cells: DataFrame, exports: DataFrame) -> DataFrame:
+def header_fields(cells: DataFrame, exports: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Which header cell holds which required field: ``export_id, sheet_pos, header_row, col_pos, field``."""
-    headers = promote_header(cells).join(exports.select("export_id", "kind"), "export_id", "inner")
+    headers = promote_header(cells, rows).join(exports.select("export_id", "kind"), "export_id", "inner")
     stripped = strip_ws(F.col("header"))
     station_field = F.when(stripped == DATE_HEADER, "date")
     for kind, header in VALUE_HEADERS.items():
         station_field = station_field.when((F.col("kind") == kind) & (stripped == header), "value")
-    stations = headers.filter(F.col("kind") != "wells").withColumn("field", station_field)
-
-    named = normalize_headers(headers.select(*SHEET_KEY, "col_pos", "header"), exports)
     well_field = F.lit(None).cast("string")
     for name, field in WELL_FIELDS.items():
         well_field = F.when(F.col("name") == name, field).otherwise(well_field)
-    wells = named.join(headers.select(*SHEET_KEY, "col_pos", "header_row"), [*SHEET_KEY, "col_pos"]).withColumn("field", well_field)
+    named = _named(headers)
+    field = F.when(F.col("kind") == "wells", well_field).otherwise(station_field)
+    return named.withColumn("field", field).filter(F.col("field").isNotNull()).select(*SHEET_KEY, "header_row", "col_pos", "field")
 
-    cols = [*SHEET_KEY, "header_row", "col_pos", "field"]
-    return stations.select(*cols).unionByName(wells.select(*cols)).filter(F.col("field").isNotNull())
 
+# Position columns of the required fields in a sheet layout.
+FIELD_COLS = ["date_col", "value_col", "collar_col", "reading_col", "depth_col"]
 
-def sheet_layout(exports: DataFrame, sheets: DataFrame, cells: DataFrame) -> DataFrame:
+
+def sheet_layout(exports: DataFrame, sheets: DataFrame, cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row per instrument sheet: catalog columns, header row, required column positions and ``valid``.
 
     The leftmost matching header is used. Pump, rain and stage sheets need the
     date and value columns; well sheets also need collar, reading and depth.
     """
     cat = sheet_catalog(exports, sheets).filter(F.col("role").isNotNull())
-    fields = header_fields(cells, exports)
+    fields = header_fields(cells, exports, rows)
     pos = fields.groupBy(*SHEET_KEY).agg(
         F.first("header_row").alias("header_row"),
         *[F.min(F.when(F.col("field") == f, F.col("col_pos"))).alias(f"{f}_col") for f in ("date", "value", "collar", "reading", "depth")],
@@ -117,9 +134,14 @@ def sheet_layout(exports: DataFrame, sheets: DataFrame, cells: DataFrame) -> Dat
     return layout.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def data_cells(layout: DataFrame, cells: DataFrame) -> DataFrame:
-    """Non-blank cells below the header row of valid sheets, with their sheet's layout."""
-    valid = layout.filter(F.col("valid"))
+def data_cells(layout: DataFrame, cells: DataFrame, attrs: tuple[str, ...] = ()) -> DataFrame:
+    """Non-blank cells below the header row of valid sheets, with the header row and field positions.
+
+    Only the sheet key, header row and field positions (plus ``attrs``) travel
+    with every cell; the join's small side is one row per sheet, which the
+    adaptive planner broadcasts when it is small and otherwise splits by skew.
+    """
+    valid = layout.filter(F.col("valid")).select(*SHEET_KEY, "header_row", *FIELD_COLS, *attrs)
     present = cells.filter(F.col("text").isNotNull() & (F.col("cell_type") != "blank"))
     joined = present.join(valid, SHEET_KEY, "inner")
     return joined.filter(F.col("row_pos") > F.col("header_row"))
@@ -134,22 +156,34 @@ def sheet_rows(layout: DataFrame, cells: DataFrame) -> DataFrame:
     Columns: key, catalog attributes, the stored date and value texts, the
     parsed ``date`` and ``value`` (the main measure), and for wells the
     parsed ``collar_m``, ``reading_m`` and ``depth_m``.
+
+    Cells are first gathered per row (a map-side combined aggregate keyed by
+    sheet and row, so even a very large sheet spreads over many tasks), and
+    each row's few texts are parsed once after that.
     """
     dc = data_cells(layout, cells)
 
-    def at(field: str, expr):
-        return F.max(F.when(F.col("col_pos") == F.col(f"{field}_col"), expr))
-
-    num = parse_number(F.col("text"), F.col("cell_type"))
-    day = parse_day_first(F.col("text"), F.col("cell_type"))
-    return dc.groupBy(*SHEET_KEY, "row_pos", *ROW_ATTRS).agg(
-        at("date", F.col("text")).alias("date_text"),
-        at("date", day).alias("date"),
-        at("value", F.col("text")).alias("value_text"),
-        at("value", num).alias("value"),
-        at("collar", num).alias("collar_m"),
-        at("reading", num).alias("reading_m"),
-        at("depth", num).alias("depth_m"),
+    def at(field: str, col: str):
+        return F.max(F.when(F.col("col_pos") == F.col(f"{field}_col"), F.col(col)))
+
+    gathered = dc.groupBy(*SHEET_KEY, "row_pos").agg(
+        at("date", "text").alias("date_text"),
+        at("date", "cell_type").alias("_date_type"),
+        at("value", "text").alias("value_text"),
+        at("collar", "text").alias("_collar_text"),
+        at("reading", "text").alias("_reading_text"),
+        at("depth", "text").alias("_depth_text"),
+    )
+    attrs = layout.filter(F.col("valid")).select(*SHEET_KEY, *ROW_ATTRS)
+    return gathered.join(attrs, SHEET_KEY, "inner").select(
+        *SHEET_KEY, "row_pos", *ROW_ATTRS,
+        "date_text",
+        parse_day_first(F.col("date_text"), F.col("_date_type")).alias("date"),
+        "value_text",
+        parse_number(F.col("value_text")).alias("value"),
+        parse_number(F.col("_collar_text")).alias("collar_m"),
+        parse_number(F.col("_reading_text")).alias("reading_m"),
+        parse_number(F.col("_depth_text")).alias("depth_m"),
     )
 
 
@@ -175,11 +209,11 @@ def parsed_date_cells(layout: DataFrame, cells: DataFrame) -> DataFrame:
 
 def parsed_value_cells(layout: DataFrame, cells: DataFrame) -> DataFrame:
     """The required measurement cells of each data row with their parsed values."""
-    dc = data_cells(layout, cells)
+    dc = data_cells(layout, cells, ("kind",))
     in_value = (F.col("col_pos") == F.col("value_col")) | (
         (F.col("kind") == "wells")
         & ((F.col("col_pos") == F.col("collar_col")) | (F.col("col_pos") == F.col("reading_col")) | (F.col("col_pos") == F.col("depth_col")))
     )
     return dc.filter(in_value).select(
-        *SHEET_KEY, "row_pos", "col_pos", "text", parse_number(F.col("text"), F.col("cell_type")).alias("value")
+        *SHEET_KEY, "row_pos", "col_pos", "text", parse_number(F.col("text")).alias("value")
     )

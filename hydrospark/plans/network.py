@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.operators import align, charts, cleaning, correlate, describe, merge, resample, seasons, sheets, trend, weekly
+from hydrospark.session import output_path
+from hydrospark.sources.store import write_table
 from hydrospark.sources.tables import Tables, load_tables
 
 
@@ -27,10 +29,21 @@ class Network:
 
     # Sheets and typed rows
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables.cells.sparkSession
+
+    @cached_property
+    def header_rows(self) -> DataFrame:
+        """Header row of every sheet, stored: one small row per sheet, found in one pass over the cells."""
+        return write_table(sheets.header_rows(self.tables.cells), output_path(self.spark, "header-rows"))
+
     @cached_property
     def layout(self) -> DataFrame:
+        """Layout of every instrument sheet, stored once so each job joins the cells with a table of known size."""
         t = self.tables
-        return sheets.sheet_layout(t.exports, t.sheets, t.cells)
+        layout = sheets.sheet_layout(t.exports, t.sheets, t.cells, self.header_rows)
+        return write_table(layout, output_path(self.spark, "sheet-layout"))
 
     @cached_property
     def rows(self) -> DataFrame:
