@@ -20,8 +20,13 @@ from hydrospark.sources.tables import Tables, load_tables
 class Network:
     """Products of one network, built lazily from ``exports``, ``export_sheets`` and ``sheet_cells``."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, stations: DataFrame | None = None, wells: DataFrame | None = None):
+        """``stations`` and ``wells`` replace the merged readings, for example with stored readings tables."""
         self.tables = tables
+        if stations is not None:
+            self.__dict__["stations"] = stations
+        if wells is not None:
+            self.__dict__["wells"] = wells
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Network":

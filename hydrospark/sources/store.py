@@ -58,11 +58,21 @@ class ReadingsTable:
     unioned with the new rows and passed to ``merge``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, buckets: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        buckets: int = 64,
+        replace_key: Sequence[str] = ("export_id",),
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.buckets = buckets
+        self.replace_key = list(replace_key)
+        self.partition_by = list(partition_by)
 
     def _versions(self) -> list[int]:
         done = []
@@ -90,30 +100,41 @@ class ReadingsTable:
         manifest = self.manifest()
         if manifest is None:
             return self.spark.createDataFrame([], self.schema)
-        data = self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField("version", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-        ).parquet(f"{self.root}/data")
+        if self.partition_by:
+            data = self.spark.read.option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
+            data = data.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.col("version").cast("int"), F.col("bucket").cast("int"))
+        else:
+            data = self.spark.read.schema(
+                T.StructType(self.schema.fields + [T.StructField("version", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+            ).parquet(f"{self.root}/data")
         current = data.join(F.broadcast(manifest), ["version", "bucket"], "left_semi")
         return current.select(*self.schema.fieldNames())
 
-    def upsert(self, new_rows: DataFrame, merge) -> DataFrame:
-        """Merge ``new_rows`` into the table; returns the new current rows."""
+    def upsert(self, new_rows: DataFrame, merge=None) -> DataFrame:
+        """Merge ``new_rows`` into the table; returns the new current rows.
+
+        Stored rows sharing a ``replace_key`` value with the new rows are
+        replaced by them; ``merge`` (identity when omitted) then resolves the
+        touched buckets' rows into current rows.
+        """
         version = self._next_version()
         new_rows = new_rows.select(*self.schema.fieldNames()).withColumn("bucket", self._bucket())
         touched = new_rows.select("bucket").distinct()
         stored = self.read().withColumn("bucket", self._bucket())
-        remerged = new_rows.select("export_id").distinct()
-        kept = stored.join(touched, "bucket", "left_semi").join(remerged, "export_id", "left_anti")
-        combined = kept.unionByName(new_rows)
-        merged = merge(combined.drop("bucket")).withColumn("bucket", self._bucket())
+        replaced = new_rows.select(*self.replace_key).distinct()
+        kept = stored.join(touched, "bucket", "left_semi").join(replaced, self.replace_key, "left_anti")
+        combined = kept.unionByName(new_rows).drop("bucket")
+        merged = (combined if merge is None else merge(combined)).withColumn("bucket", self._bucket())
         (
             merged.select(*self.schema.fieldNames(), "bucket")
             .write.mode("errorifexists")
-            .partitionBy("bucket")
+            .partitionBy(*self.partition_by, "bucket")
             .parquet(f"{self.root}/data/version={version}")
         )
         previous = self.manifest()
-        written = self.spark.read.parquet(f"{self.root}/data/version={version}").select("bucket").distinct()
+        written = self.spark.read.option("basePath", f"{self.root}/data/version={version}").parquet(
+            f"{self.root}/data/version={version}"
+        ).select("bucket").distinct()
         fresh = written.unionByName(touched).distinct().withColumn("version", F.lit(version))
         if previous is not None:
             fresh = previous.join(fresh.select("bucket"), "bucket", "left_anti").unionByName(fresh.select("version", "bucket"))
@@ -125,3 +146,55 @@ class ReadingsTable:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+class CommitLog:
+    """Durable record of committed units of work, such as batches of exports.
+
+    A unit commits by writing its record rows to
+    ``<root>/unit=<id>/attempt=<random>/`` after all of its outputs; the
+    write job's ``_SUCCESS`` marker is the commit. A unit stopped before its
+    record leaves no trace in :meth:`read`, and every attempt writes new
+    folders, so nothing is lost, repeated or overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _committed_paths(self) -> dict[int, str]:
+        done: dict[int, str] = {}
+        for unit in list_dirs(self.spark, self.root):
+            if not unit.startswith("unit="):
+                continue
+            for attempt in list_dirs(self.spark, f"{self.root}/{unit}"):
+                path = f"{self.root}/{unit}/{attempt}"
+                if attempt.startswith("attempt=") and path_exists(self.spark, f"{path}/_SUCCESS"):
+                    done.setdefault(int(unit.split("=", 1)[1]), path)
+        return done
+
+    def committed(self) -> list[int]:
+        return sorted(self._committed_paths())
+
+    def next_id(self) -> int:
+        return max(self.committed(), default=0) + 1
+
+    def is_committed(self, unit_id: int) -> bool:
+        return unit_id in self._committed_paths()
+
+    def record(self, unit_id: int, rows: DataFrame) -> None:
+        """Commit ``unit_id`` with its record rows (for example the export ids it processed)."""
+        rows.write.mode("errorifexists").parquet(f"{self.root}/unit={unit_id}/attempt={new_run_id()}")
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Record rows of every committed unit, with its ``unit`` id; empty before the first commit."""
+        paths = self._committed_paths()
+        out_schema = T.StructType(schema.fields + [T.StructField("unit", T.IntegerType())])
+        if not paths:
+            return self.spark.createDataFrame([], out_schema)
+        data = self.spark.read.option("basePath", self.root).parquet(*[paths[u] for u in sorted(paths)])
+        return data.select(*[F.col(f.name).cast(f.dataType) for f in out_schema.fields])
+
+    def last(self) -> int | None:
+        units = self.committed()
+        return units[-1] if units else None
