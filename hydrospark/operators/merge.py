@@ -56,6 +56,20 @@ def well_readings_merge(wells: DataFrame) -> DataFrame:
     return dated.unionByName(undated).select(*WELL_COLUMNS)
 
 
+# Copies of one delivered file in SQL over ``exports``.
+EXPORT_DEDUPE_SQL = """
+SELECT export_id, file_name,
+  CASE WHEN export_id <> kept THEN kept END AS duplicate_of,
+  CAST(copies AS INTEGER) AS copies
+FROM (
+  SELECT export_id, file_name,
+    first_value(export_id) OVER (PARTITION BY file_name, site, kind, exported_at ORDER BY received_at, export_id) AS kept,
+    count(*) OVER (PARTITION BY file_name, site, kind, exported_at) AS copies
+  FROM exports
+)
+"""
+
+
 def export_dedupe(exports: DataFrame) -> DataFrame:
     """Deliveries of the same file: the earliest received copy stays, the others point to it."""
     group = ["file_name", "site", "kind", "exported_at"]
@@ -73,6 +87,15 @@ def export_dedupe(exports: DataFrame) -> DataFrame:
 LATE_DAYS = 14
 
 
+# Deliveries more than 14 days late in SQL over ``exports``.
+LATE_EXPORTS_SQL = """
+SELECT export_id, site, kind, exported_at, received_at,
+  (epoch_us(received_at) - epoch_us(exported_at)) / 86400000000.0 AS delay_days
+FROM exports
+WHERE (epoch_us(received_at) - epoch_us(exported_at)) / 86400000000.0 > 14
+"""
+
+
 def late_exports(exports: DataFrame, days: float = LATE_DAYS) -> DataFrame:
     """Deliveries received strictly more than ``days`` after export, with the exact delay in days."""
     delay = (F.unix_micros("received_at") - F.unix_micros("exported_at")) / F.lit(86_400_000_000.0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.functions.dates import parse_day_first
 from hydrospark.functions.numbers import parse_number
-from hydrospark.functions.text import is_used, snake_name_udf, strip_ws
+from hydrospark.functions.text import WHITE_SPACE, is_used, snake_name_udf, strip_ws
 from hydrospark.sources.catalog import sheet_catalog
 
 # Required headers of pump, rain and stage sheets, matched after trimming.
@@ -36,6 +36,18 @@ WELL_FIELDS = {
 SHEET_KEY = ["export_id", "sheet_pos"]
 
 
+# Header cells in SQL over ``sheet_cells``: two rows below each sheet's first used row.
+PROMOTE_HEADER_SQL = """
+WITH used AS (
+  SELECT * FROM sheet_cells WHERE text IS NOT NULL AND trim(text, '{ws}') <> ''
+), hr AS (
+  SELECT export_id, sheet_pos, min(row_pos) + 2 AS header_row FROM used GROUP BY export_id, sheet_pos
+)
+SELECT u.export_id, u.sheet_pos, hr.header_row, u.col_pos, u.text AS header
+FROM used u JOIN hr ON u.export_id = hr.export_id AND u.sheet_pos = hr.sheet_pos AND u.row_pos = hr.header_row
+""".format(ws=WHITE_SPACE)
+
+
 def header_rows(cells: DataFrame) -> DataFrame:
     """Header row of each sheet: two rows below its first used row."""
     return (

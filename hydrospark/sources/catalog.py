@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.functions.text import strip_ws
+from hydrospark.functions.text import WHITE_SPACE, strip_ws
 
 # Name fragments that mark instrument sheets, per export kind.
 PUMP_PATTERN = "ELF"
@@ -18,6 +18,48 @@ RIGHT_BANK_PATTERN = "REMDMN"
 LEFT_BANK_PATTERN = "REMEMN"
 
 
+# The catalog in SQL over the tables ``exports`` and ``export_sheets``, as an independent statement of it.
+SHEET_CATALOG_SQL = """
+WITH cat AS (
+  SELECT s.export_id, e.site, e.kind, s.sheet_pos, s.sheet_name, s.hidden,
+    CASE
+      WHEN e.kind = 'pumps' AND contains(s.sheet_name, 'ELF') THEN 'pump'
+      WHEN e.kind = 'rain' AND contains(s.sheet_name, 'TA') THEN 'rain'
+      WHEN e.kind = 'stage' AND contains(s.sheet_name, 'MONTANTE') THEN 'upstream'
+      WHEN e.kind = 'stage' AND contains(s.sheet_name, 'JUSANTE') THEN 'downstream'
+      WHEN e.kind = 'wells' AND (contains(s.sheet_name, 'REMDMN') OR contains(s.sheet_name, 'REMEMN')) THEN 'well'
+    END AS role,
+    CASE
+      WHEN e.kind = 'wells' AND contains(s.sheet_name, 'REMDMN') THEN 'right'
+      WHEN e.kind = 'wells' AND contains(s.sheet_name, 'REMEMN') THEN 'left'
+    END AS bank
+  FROM export_sheets s JOIN exports e USING (export_id)
+)
+SELECT export_id, site, kind, sheet_pos, sheet_name, trim(sheet_name, '{ws}') AS instrument, role, bank,
+  CASE WHEN role IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY export_id, role ORDER BY sheet_pos) AS INTEGER) END AS rank,
+  hidden
+FROM cat
+""".format(ws=WHITE_SPACE)
+
+# Pump sheets by the default kind and pattern, in SQL.
+SHEET_FILTER_SQL = """
+SELECT s.export_id, e.site, s.sheet_pos, s.sheet_name
+FROM export_sheets s JOIN exports e USING (export_id)
+WHERE e.kind = 'pumps' AND regexp_matches(s.sheet_name, 'ELF')
+"""
+
+# Stage sheets matching upstream or downstream, first pattern winning, in SQL.
+SHEET_FILTER_ANY_SQL = """
+SELECT export_id, site, sheet_pos, sheet_name, matched FROM (
+  SELECT s.export_id, e.site, s.sheet_pos, s.sheet_name,
+    CASE WHEN regexp_matches(s.sheet_name, 'MONTANTE') THEN 'MONTANTE'
+         WHEN regexp_matches(s.sheet_name, 'JUSANTE') THEN 'JUSANTE' END AS matched
+  FROM export_sheets s JOIN exports e USING (export_id)
+  WHERE e.kind = 'stage'
+) WHERE matched IS NOT NULL
+"""
+
+
 def sheet_catalog(exports: DataFrame, sheets: DataFrame) -> DataFrame:
     """Every sheet of every known export with the role and bank its name implies.
 

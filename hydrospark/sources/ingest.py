@@ -18,6 +18,19 @@ CELL_TABLE_COLUMNS = [
 ]
 
 
+# The canonical cell table in SQL over the three delivered tables.
+WORKBOOK_INGEST_SQL = """
+SELECT e.site, e.kind, c.export_id, e.exported_at, c.sheet_pos, s.sheet_name, c.row_pos, c.col_pos, c.cell_type,
+  CASE WHEN c.cell_type = 'd' THEN coalesce(
+      strftime(DATE '1899-12-30' + CAST(floor(TRY_CAST(trim(c.text) AS DOUBLE)) AS INTEGER), '%d/%m/%Y'), c.text)
+    ELSE c.text END AS text
+FROM sheet_cells c
+JOIN export_sheets s ON c.export_id = s.export_id AND c.sheet_pos = s.sheet_pos
+JOIN exports e ON c.export_id = e.export_id
+WHERE c.text IS NOT NULL
+"""
+
+
 def known_sheets(tables: Tables) -> DataFrame:
     """Sheets of known exports with the export's labels."""
     return tables.sheets.select("export_id", "sheet_pos", "sheet_name").join(
