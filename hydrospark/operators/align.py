@@ -1,9 +1,10 @@
 """Aligning a site's stations by date, anchored on its first station.
 
-The reference chains left joins from the first station's table, so only the
-anchor's dates survive and repeated dates multiply rows. Here all stations
-of a date are gathered once per ``(site, date)`` and the same combinations
-are formed with array functions, whatever the number of stations.
+Daily rows follow a chain of left joins from the first station's readings:
+only the anchor's dates survive, and repeated dates multiply rows. Here all
+stations of a date are gathered once per ``(site, date)`` and the same
+combinations are formed with array functions, whatever the number of
+stations, so no join is repeated per station.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def reservoir_chart(unpivoted: DataFrame, runs: DataFrame, band: tuple[float, fl
 
 
 def hydrograph_chart(weekly: DataFrame, runs: DataFrame, limits: DataFrame, collar: DataFrame, band: DataFrame) -> DataFrame:
-    """Layers per well: weekly level, wet bands, reference line, ground line and trend with its band."""
+    """Layers per well: weekly level, wet bands, 90 m line, ground line and trend with its band."""
     cid = F.concat(F.col("site"), F.lit("/"), F.col("well"))
     wells = weekly.select("site", "bank", "well").distinct()
 

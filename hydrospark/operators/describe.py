@@ -11,7 +11,7 @@ from hydrospark.operators.merge import WELL_KEY
 STAT_NAMES = ("mean", "max", "min", "median", "sd")
 SEASONS = ("wet", "dry")
 
-# Reference elevation of the hydrograph, metres, and headroom above ground.
+# Fixed 90 m line of the hydrograph, metres, and headroom above ground.
 REFERENCE_LEVEL = 90.0
 GROUND_HEADROOM = 0.5
 
@@ -74,7 +74,7 @@ def first_collar(wells: DataFrame) -> DataFrame:
 
 
 def band_limits(weekly: DataFrame, collar: DataFrame, reference: float = REFERENCE_LEVEL, headroom: float = GROUND_HEADROOM) -> DataFrame:
-    """Vertical extent of a well's wet bands: lesser of the reference and the lowest weekly level, up to ground plus headroom."""
+    """Vertical extent of a well's wet bands: lesser of the 90 m line and the lowest weekly level, up to ground plus headroom."""
     low = weekly.groupBy(*WELL_KEY).agg(F.least(F.min("level"), F.lit(reference)).alias("y_low"))
     return low.join(collar, WELL_KEY, "left").select(*WELL_KEY, "y_low", (F.col("ground_m") + F.lit(headroom)).alias("y_high"))
 
