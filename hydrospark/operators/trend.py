@@ -30,54 +30,49 @@ def trend_points(weekly: DataFrame) -> DataFrame:
     return weekly.filter(F.col("level").isNotNull()).select(*WELL_KEY, epoch_days(F.col("date")).alias("x"), F.col("level").alias("y"))
 
 
+TREND_SCHEMA = T.StructType(
+    [
+        T.StructField("site", T.StringType()),
+        T.StructField("bank", T.StringType()),
+        T.StructField("well", T.StringType()),
+        T.StructField("grid_index", T.IntegerType()),
+        T.StructField("x", T.DoubleType()),
+        T.StructField("fit", T.DoubleType()),
+    ]
+)
+
+
+def trend_for_well(pdf: pd.DataFrame, span: float = SPAN, grid: int = GRID_POINTS) -> pd.DataFrame:
+    """Fit at ``grid`` evenly spaced points of one well's weekly points; no rows for fewer than 3 points."""
+    cols = TREND_SCHEMA.fieldNames()
+    x = pdf["x"].to_numpy(dtype=float)
+    y = pdf["y"].to_numpy(dtype=float)
+    n = len(x)
+    if n < 3:
+        return pd.DataFrame(columns=cols)
+    q = max(int(math.floor(span * n)), 1)
+    lo, hi = x.min(), x.max()
+    key = pdf.iloc[0]
+    out = []
+    for i in range(grid):
+        x0 = lo + (i * (hi - lo)) / (grid - 1)
+        row = _smoother_row(x, x0, q)
+        out.append((key["site"], key["bank"], key["well"], i, float(x0), None if row is None else float(row @ y)))
+    return pd.DataFrame(out, columns=cols)
+
+
 def loess_trend(weekly: DataFrame, span: float = SPAN, grid: int = GRID_POINTS) -> DataFrame:
     """Fit at ``grid`` evenly spaced points per well with at least 3 points.
 
     At x0 the bandwidth h is the floor(span*n)-th smallest distance; points
-    closer than h get tricube weight (1 - (d/h)^3)^3. The weighted quadratic
-    in u = (x - x0)/h is solved in closed form and its intercept is the fit;
-    NULL when fewer than 3 points have positive weight.
+    closer than h get tricube weight (1 - (d/h)^3)^3, and the weighted
+    least-squares quadratic is solved exactly at x0; the fit is NULL when
+    fewer than 3 points have positive weight. Each well's weekly series
+    (about 52 points a year, however often the well is read) is one group
+    of ``applyInPandas``, so wells are fitted in parallel with NumPy.
     """
     pts = trend_points(weekly)
-    per_well = pts.groupBy(*WELL_KEY).agg(
-        F.collect_list(F.struct("x", "y")).alias("_pts"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min("x").alias("_lo"),
-        F.max("x").alias("_hi"),
-    ).filter(F.col("_n") >= 3)
-    g = per_well.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
-    g = g.withColumn("x", F.col("_lo") + (F.col("grid_index") * (F.col("_hi") - F.col("_lo"))) / F.lit(float(grid - 1)))
-    q = F.floor(F.lit(span) * F.col("_n")).cast("int")
-    dists = F.array_sort(F.transform(F.col("_pts"), lambda p: F.abs(p["x"] - F.col("x"))))
-    g = g.withColumn("_h", F.element_at(dists, F.greatest(q, F.lit(1))))
-
-    def weight(p):
-        d = F.abs(p["x"] - F.col("x"))
-        return F.when(d < F.col("_h"), F.pow(F.lit(1.0) - F.pow(d / F.col("_h"), 3), 3)).otherwise(F.lit(0.0))
-
-    zero = F.lit(0.0)
-    init = F.struct(*[zero.alias(f"s{k}") for k in range(5)], *[zero.alias(f"t{k}") for k in range(3)], F.lit(0).alias("m"))
-
-    def step(acc, p):
-        w = weight(p)
-        u = (p["x"] - F.col("x")) / F.col("_h")
-        return F.struct(
-            *[(acc[f"s{k}"] + w * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
-            *[(acc[f"t{k}"] + w * F.pow(u, k) * p["y"]).alias(f"t{k}") for k in range(3)],
-            (acc["m"] + F.when(w > 0, 1).otherwise(0)).alias("m"),
-        )
-
-    g = g.withColumn("_m", F.aggregate(F.col("_pts"), init, step))
-    s = [F.col("_m")[f"s{k}"] for k in range(5)]
-    t = [F.col("_m")[f"t{k}"] for k in range(3)]
-
-    def det3(a, b, c, d, e, f, gg, h, i):
-        return a * (e * i - f * h) - b * (d * i - f * gg) + c * (d * h - e * gg)
-
-    den = det3(s[0], s[1], s[2], s[1], s[2], s[3], s[2], s[3], s[4])
-    num = det3(t[0], s[1], s[2], t[1], s[2], s[3], t[2], s[3], s[4])
-    fit = F.when((F.col("_m")["m"] >= 3) & (den != 0), num / den)
-    return g.select(*WELL_KEY, F.col("grid_index").cast("int").alias("grid_index"), F.col("x").cast("double").alias("x"), fit.alias("fit"))
+    return pts.groupBy(*WELL_KEY).applyInPandas(lambda pdf: trend_for_well(pdf, span, grid), schema=TREND_SCHEMA)
 
 
 def _weights(x: np.ndarray, y_pos: float, q: int) -> np.ndarray | None:

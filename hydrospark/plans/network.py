@@ -78,11 +78,14 @@ class Network:
 
     @cached_property
     def stations(self) -> DataFrame:
-        return merge.station_readings_merge(cleaning.station_rows(self.rows))
+        """Current station readings, stored once: every forcing series branches from them."""
+        merged = merge.station_readings_merge(cleaning.station_rows(self.rows))
+        return write_table(merged, output_path(self.spark, "station-readings"))
 
     @cached_property
     def wells(self) -> DataFrame:
-        return merge.well_readings_merge(self.clean_wells)
+        """Current well readings, stored once: statistics, weekly series and correlations all read them."""
+        return write_table(merge.well_readings_merge(self.clean_wells), output_path(self.spark, "well-readings"))
 
     # Daily and monthly forcing series
 
