@@ -16,39 +16,50 @@ DAY_FIRST_PATTERN = r"^(\d{1,2})[/.\-](\d{1,2})[/.\-](\d{4}|\d{2})$"
 # Spreadsheet day serials count from this date.
 SERIAL_EPOCH = "1899-12-30"
 
+# A day serial: plain decimal digits, optionally with a fraction of a day.
+SERIAL_PATTERN = r"^\d+(\.\d+)?$"
+
 # Largest serial that is still a date in year 9999.
 _MAX_SERIAL = 2958465
 
 
-def serial_to_date(text: Column) -> Column:
+def serial_to_date(text: Column, trimmed: bool = False) -> Column:
     """Date of a spreadsheet day serial stored as text; whole days only."""
-    serial = strip_ws(text).try_cast("double")
+    t = text if trimmed else strip_ws(text)
+    serial = F.when(t.rlike(SERIAL_PATTERN), t.try_cast("double"))
     days = F.when((serial >= 0) & (serial <= _MAX_SERIAL), F.floor(serial).cast("int"))
     return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days)
 
 
-def day_first_text_to_date(text: Column) -> Column:
+def day_first_text_to_date(text: Column, trimmed: bool = False) -> Column:
     """Day-first text such as ``5/3/21`` or ``05.03.2021`` to a date.
 
     Two-digit years 00-68 are 2000-2068 and 69-99 are 1969-1999. Anything
-    that is not a real calendar date in this shape gives NULL.
+    that is not a real calendar date in this shape gives NULL. One pattern
+    check and one split per cell; the calendar check is integer arithmetic
+    on the first day of the month, with no date formatter. Pass
+    ``trimmed=True`` for text already stripped of white space, for example
+    a column computed once in an earlier projection.
     """
-    t = strip_ws(text)
-    day = F.regexp_extract(t, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(t, DAY_FIRST_PATTERN, 2)
-    year = F.regexp_extract(t, DAY_FIRST_PATTERN, 3)
-    short = year.try_cast("int")
-    full = F.when(F.length(year) == 2, F.when(short < 69, short + 2000).otherwise(short + 1900)).otherwise(short)
-    iso = F.concat_ws("-", F.lpad(full.cast("string"), 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
-
-
-def parse_day_first(text: Column, cell_type: Column) -> Column:
+    t = text if trimmed else strip_ws(text)
+    # One separator character, so the split takes the single-character fast path.
+    parts = F.split(F.translate(t, ".-", "//"), "/")
+    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    year_text = F.try_element_at(parts, F.lit(3))
+    short = year_text.try_cast("int")
+    year = F.when(F.length(year_text) == 2, F.when(short < 69, short + 2000).otherwise(short + 1900)).otherwise(short)
+    shaped = t.rlike(DAY_FIRST_PATTERN) & month.between(1, 12) & (day >= 1)
+    first = F.make_date(year, month, F.lit(1))
+    return F.when(shaped, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1)))
+
+
+def parse_day_first(text: Column, cell_type: Column, trimmed: bool = False) -> Column:
     """Date of one cell: day serial for date cells, day-first text otherwise, NULL for errors."""
     return (
-        F.when(cell_type == "d", serial_to_date(text))
+        F.when(cell_type == "d", serial_to_date(text, trimmed))
         .when(cell_type == "e", F.lit(None).cast("date"))
-        .otherwise(day_first_text_to_date(text))
+        .otherwise(day_first_text_to_date(text, trimmed))
     )
 
 

@@ -11,8 +11,11 @@ from hydrospark.functions.text import strip_ws
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def parse_number(text: Column) -> Column:
-    """Text to double whatever the cell type; decimal commas, NaN, Inf, dashes and error texts give NULL."""
-    t = strip_ws(text)
+def parse_number(text: Column, trimmed: bool = False) -> Column:
+    """Text to double whatever the cell type; decimal commas, NaN, Inf, dashes and error texts give NULL.
+
+    Pass ``trimmed=True`` for text already stripped of white space.
+    """
+    t = text if trimmed else strip_ws(text)
     value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)

@@ -46,14 +46,28 @@ def station_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def bad_value_quarantine(rows: DataFrame) -> DataFrame:
-    """Data rows whose date or main value is present but unreadable, with the reason."""
-    bad_date = F.col("date_text").isNotNull() & F.col("date").isNull()
-    bad_value = F.col("value_text").isNotNull() & F.col("value").isNull()
+def bad_value_quarantine(rows: DataFrame, layout: DataFrame, cells: DataFrame) -> DataFrame:
+    """Data rows whose date or main value is present but unreadable, with the stored texts and the reason.
+
+    The flagged rows are found from the typed rows; only their date and
+    value cells are read again for the texts, through a semi-join on the
+    flagged row keys.
+    """
+    bad_date = F.col("has_date") & F.col("date").isNull()
+    bad_value = F.col("has_value") & F.col("value").isNull()
     reason = F.when(bad_date & bad_value, "both").when(bad_date, "date").otherwise("value")
-    return rows.filter(bad_date | bad_value).select(
-        *SHEET_KEY, "row_pos", "kind", "instrument", "date_text", "value_text", reason.alias("reason")
+    bad = rows.filter(bad_date | bad_value).select(*SHEET_KEY, "row_pos", "kind", "instrument", reason.alias("reason"))
+    key = [*SHEET_KEY, "row_pos"]
+    is_date = F.col("col_pos") == F.col("date_col")
+    is_value = F.col("col_pos") == F.col("value_col")
+    texts = (
+        data_cells(layout, cells)
+        .filter(is_date | is_value)
+        .join(bad.select(*key), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.max(F.when(is_date, F.col("text"))).alias("date_text"), F.max(F.when(is_value, F.col("text"))).alias("value_text"))
     )
+    return bad.join(texts, key, "left").select(*key, "kind", "instrument", "date_text", "value_text", "reason")
 
 
 # Tolerance, in metres, between the level and wellhead minus depth to water.

@@ -165,37 +165,39 @@ ROW_ATTRS = ["site", "kind", "exported_at", "instrument", "role", "bank"]
 def sheet_rows(layout: DataFrame, cells: DataFrame) -> DataFrame:
     """One typed row per data row of every valid instrument sheet.
 
-    Columns: key, catalog attributes, the stored date and value texts, the
-    parsed ``date`` and ``value`` (the main measure), and for wells the
-    parsed ``collar_m``, ``reading_m`` and ``depth_m``.
-
-    Cells are first gathered per row (a map-side combined aggregate keyed by
-    sheet and row, so even a very large sheet spreads over many tasks), and
-    each row's few texts are parsed once after that.
+    Columns: key, catalog attributes, ``has_date`` and ``has_value`` (the
+    row holds a non-blank date or main value cell), the parsed ``date`` and
+    ``value`` (the main measure), and for wells the parsed ``collar_m``,
+    ``reading_m`` and ``depth_m``.
+
+    Each required cell is parsed where it is read, and the row is then
+    gathered by an aggregate keyed by sheet and row whose buffers are all
+    fixed-width (dates, doubles, flags), so it runs as a map-side combined
+    hash aggregate and even a very large sheet spreads over many tasks.
     """
-    dc = data_cells(layout, cells)
+    # Trim each text once in its own projection; the parsers then share it.
+    dc = data_cells(layout, cells).withColumn("_t", strip_ws(F.col("text")))
 
-    def at(field: str, col: str):
-        return F.max(F.when(F.col("col_pos") == F.col(f"{field}_col"), F.col(col)))
+    def at(field: str, expr):
+        return F.max(F.when(F.col("col_pos") == F.col(f"{field}_col"), expr))
 
+    number = parse_number(F.col("_t"), trimmed=True)
     gathered = dc.groupBy(*SHEET_KEY, "row_pos").agg(
-        at("date", "text").alias("date_text"),
-        at("date", "cell_type").alias("_date_type"),
-        at("value", "text").alias("value_text"),
-        at("collar", "text").alias("_collar_text"),
-        at("reading", "text").alias("_reading_text"),
-        at("depth", "text").alias("_depth_text"),
+        at("date", F.lit(True)).alias("has_date"),
+        at("date", parse_day_first(F.col("_t"), F.col("cell_type"), trimmed=True)).alias("date"),
+        at("value", F.lit(True)).alias("has_value"),
+        at("value", number).alias("value"),
+        at("collar", number).alias("collar_m"),
+        at("reading", number).alias("reading_m"),
+        at("depth", number).alias("depth_m"),
     )
     attrs = layout.filter(F.col("valid")).select(*SHEET_KEY, *ROW_ATTRS)
     return gathered.join(attrs, SHEET_KEY, "inner").select(
         *SHEET_KEY, "row_pos", *ROW_ATTRS,
-        "date_text",
-        parse_day_first(F.col("date_text"), F.col("_date_type")).alias("date"),
-        "value_text",
-        parse_number(F.col("value_text")).alias("value"),
-        parse_number(F.col("_collar_text")).alias("collar_m"),
-        parse_number(F.col("_reading_text")).alias("reading_m"),
-        parse_number(F.col("_depth_text")).alias("depth_m"),
+        F.coalesce(F.col("has_date"), F.lit(False)).alias("has_date"),
+        "date",
+        F.coalesce(F.col("has_value"), F.lit(False)).alias("has_value"),
+        "value", "collar_m", "reading_m", "depth_m",
     )
 
 
@@ -203,9 +205,9 @@ def sheet_validation(layout: DataFrame, rows: DataFrame) -> DataFrame:
     """Validation report: one row per instrument sheet with its data-row counts (NULL when invalid)."""
     counts = rows.groupBy(*SHEET_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("date_text").isNotNull() & F.col("date").isNull(), 1)).alias("bad_dates"),
-        F.count(F.when(F.col("date_text").isNull(), 1)).alias("null_dates"),
-        F.count(F.when(F.col("value_text").isNotNull() & F.col("value").isNull(), 1)).alias("bad_values"),
+        F.count(F.when(F.col("has_date") & F.col("date").isNull(), 1)).alias("bad_dates"),
+        F.count(F.when(~F.col("has_date"), 1)).alias("null_dates"),
+        F.count(F.when(F.col("has_value") & F.col("value").isNull(), 1)).alias("bad_values"),
     )
     out = layout.join(counts, SHEET_KEY, "left")
     for c in ("rows", "bad_dates", "null_dates", "bad_values"):

@@ -118,7 +118,7 @@ def clean_wells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     net = _net(spark, data_dir)
-    return write_table(cleaning.bad_value_quarantine(net.rows), output_path(spark, "bad-values"))
+    return write_table(cleaning.bad_value_quarantine(net.rows, net.layout, net.tables.cells), output_path(spark, "bad-values"))
 
 
 def well_reading_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

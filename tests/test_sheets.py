@@ -71,8 +71,8 @@ def test_typed_rows(spark):
 
 def test_bad_value_quarantine(spark):
     net = Network(_book().tables(spark))
-    got = sorted((r.sheet_pos, r.row_pos, r.reason) for r in cleaning.bad_value_quarantine(net.rows).collect())
-    assert got == [(1, 5, "value"), (2, 6, "date"), (2, 7, "value")]
+    got = sorted((r.sheet_pos, r.row_pos, r.reason, r.date_text, r.value_text) for r in cleaning.bad_value_quarantine(net.rows, net.layout, net.tables.cells).collect())
+    assert got == [(1, 5, "value", "12/01/2021", "NaN"), (2, 6, "date", "31/02/2021", "11"), (2, 7, "value", "03/01/2021", "1,5")]
 
 
 def test_repeated_rows(spark):
