@@ -201,7 +201,7 @@ def well_readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    net = _net(spark, data_dir)
+    net = _net(spark, data_dir).store_rows()
     stations = cleaning.station_rows(net.rows).select("site", "kind", "instrument", "date", "value", "export_id", "exported_at")
     wells = net.clean_wells.select(
         "site", F.lit("wells").alias("kind"), F.col("well").alias("instrument"), "date", F.col("level_m").alias("value"), "export_id", "exported_at"
@@ -210,11 +210,11 @@ def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _net(spark, data_dir).date_extent
+    return _net(spark, data_dir).store_rows().date_extent
 
 
 def instrument_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe.instrument_coverage(_net(spark, data_dir).readings)
+    return describe.instrument_coverage(_net(spark, data_dir).store_rows().readings)
 
 
 # Forcing series
@@ -321,28 +321,28 @@ def first_collar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlap_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _net(spark, data_dir).guard()
+    return _net(spark, data_dir).store_rows().guard()
 
 
 def pearson_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _net(spark, data_dir).pearson()
+    return _net(spark, data_dir).store_rows().pearson()
 
 
 def well_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation report from the stored forcing series, written partitioned by bank."""
-    net = _net(spark, data_dir)
+    net = _net(spark, data_dir).store_rows()
     forcing = build_forcing_series(spark, net, output_path(spark, "forcing-series"))
     report = net.correlation_report(forcing)
     return write_table(report, output_path(spark, "well-correlation-report"), partition_by=["bank"])
 
 
 def well_response_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    net = _net(spark, data_dir)
+    net = _net(spark, data_dir).store_rows()
     return correlate.well_response_ranking(net.pearson(), net.guard())
 
 
 def well_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _net(spark, data_dir).well_summary()
+    return _net(spark, data_dir).store_rows().well_summary()
 
 
 # Weekly series and hydrographs

@@ -23,6 +23,7 @@ class Network:
     def __init__(self, tables: Tables, stations: DataFrame | None = None, wells: DataFrame | None = None):
         """``stations`` and ``wells`` replace the merged readings, for example with stored readings tables."""
         self.tables = tables
+        self._rows_stored = False
         if stations is not None:
             self.__dict__["stations"] = stations
         if wells is not None:
@@ -54,6 +55,18 @@ class Network:
     def rows(self) -> DataFrame:
         return sheets.sheet_rows(self.layout, self.tables.cells)
 
+    def store_rows(self) -> "Network":
+        """Store the typed rows once, for products that read both station and well readings.
+
+        The typed rows are several times smaller than the cells they come
+        from, so writing them once beats scanning and parsing the cells
+        again for the second set of readings.
+        """
+        if not self._rows_stored:
+            self.__dict__["rows"] = write_table(self.rows, output_path(self.spark, "typed-rows"))
+            self._rows_stored = True
+        return self
+
     @cached_property
     def validation(self) -> DataFrame:
         return sheets.sheet_validation(self.layout, self.rows)
