@@ -80,3 +80,27 @@ def well_response_ranking(tests: DataFrame, guard: DataFrame, top: int = TOP_WEL
     w = Window.partitionBy("site").orderBy(F.col("r").desc(), F.col("well").asc(), F.col("bank").asc())
     ranked = eligible.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= top).select("site", "rank", "bank", "well", "r", "n", "label")
+
+
+# Rainfall lags, in months, tried for each well's response delay.
+MAX_LAG_MONTHS = 6
+
+
+def forcing_lag_correlation(monthly: DataFrame, series: DataFrame, name: str = "rainfall", max_lag: int = MAX_LAG_MONTHS) -> DataFrame:
+    """Per well and lag of 0 to ``max_lag`` months: Pearson r of monthly level against the series that many months earlier.
+
+    The series side is repeated once per lag with its month moved forward,
+    so one equi-join on ``(site, month)`` and one aggregate per
+    ``(well, lag)`` cover every lag; the series is one row per site and
+    month, so the repeat is small.
+    """
+    m = monthly.filter(F.col("mean_level").isNotNull()).select(*WELL_KEY, "month", "mean_level")
+    lagged = (
+        series.filter((F.col("series") == name) & F.col("value").isNotNull())
+        .select("site", "month", "value", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_months"))
+        .withColumn("month", F.add_months(F.col("month"), F.col("lag_months")))
+    )
+    stats = m.join(lagged, ["site", "month"]).groupBy(*WELL_KEY, "lag_months").agg(*pearson_aggs("mean_level", "value"))
+    lags = m.select(*WELL_KEY).distinct().select(*WELL_KEY, F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_months"))
+    out = lags.join(stats, [*WELL_KEY, "lag_months"], "left")
+    return with_pearson(out).select(*WELL_KEY, F.col("lag_months").cast("int").alias("lag_months"), "n", "r", "p", "label")

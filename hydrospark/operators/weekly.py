@@ -58,3 +58,27 @@ def well_weekly_series(spine: DataFrame, weekly: DataFrame) -> DataFrame:
     return spine.join(weekly.select(*WELL_KEY, "week_key", "level"), [*WELL_KEY, "week_key"], "left").select(
         *WELL_KEY, "date", "week", "year", "month", "season", "week_key", "level"
     )
+
+
+def hydrograph_gaps(series: DataFrame) -> DataFrame:
+    """Runs of consecutive weekly rows without a level, per well.
+
+    One row per maximal run: ``site, bank, well, gap_start, gap_end, weeks``
+    (the run's first and last spine dates and its number of weeks). The run
+    number is a running count of changes between rows with and without a
+    level over one well's weekly calendar, which holds one row per week
+    however often the well is read.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*WELL_KEY).orderBy("date")
+    missing = F.col("level").isNull()
+    flagged = series.select(*WELL_KEY, "date", missing.alias("_missing"))
+    changed = F.when(F.lag("_missing").over(w).isNull() | (F.lag("_missing").over(w) != F.col("_missing")), 1).otherwise(0)
+    runs = flagged.withColumn("_run", F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        runs.filter(F.col("_missing"))
+        .groupBy(*WELL_KEY, "_run")
+        .agg(F.min("date").alias("gap_start"), F.max("date").alias("gap_end"), F.count(F.lit(1)).alias("weeks"))
+        .select(*WELL_KEY, "gap_start", "gap_end", "weeks")
+    )

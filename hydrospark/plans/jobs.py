@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydrospark.operators import charts as chart_ops
-from hydrospark.operators import cleaning, correlate, describe, merge, resample, seasons, sheets
+from hydrospark.operators import cleaning, correlate, describe, merge, resample, seasons, sheets, weekly
 from hydrospark.plans.network import Network
 from hydrospark.session import output_path
 from hydrospark.sources import catalog, ingest
@@ -385,3 +385,14 @@ def well_hydrograph_data(spark: SparkSession, data_dir: str) -> DataFrame:
     chart.repartition("chart_id").write.mode("errorifexists").partitionBy("chart_id").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select(*chart_ops.CHART_COLUMNS)
+
+
+def hydrograph_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks without a level on each well's weekly calendar."""
+    return weekly.hydrograph_gaps(_net(spark, data_dir).weekly_series)
+
+
+def forcing_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each well's monthly level with rainfall 0 to 6 months earlier."""
+    net = _net(spark, data_dir).store_rows()
+    return correlate.forcing_lag_correlation(net.monthly_well_mean, net.forcing)
