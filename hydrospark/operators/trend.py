@@ -26,8 +26,17 @@ CONFIDENCE = 0.95
 
 
 def trend_points(weekly: DataFrame) -> DataFrame:
-    """Points ``(x, y)`` of each well's weekly series: days since 1970-01-01 and non-NULL level."""
-    return weekly.filter(F.col("level").isNotNull()).select(*WELL_KEY, epoch_days(F.col("date")).alias("x"), F.col("level").alias("y"))
+    """Points ``(x, y)`` of each well's weekly series: days since 1970-01-01 and non-NULL level.
+
+    The points are hash-partitioned by well into the session's shuffle
+    partition count. The fit is CPU work in Python over a few kilobytes per
+    well, so the partitions must not be merged by size the way adaptive
+    execution merges small shuffle partitions; the grouping then reuses this
+    partitioning without a second shuffle.
+    """
+    pts = weekly.filter(F.col("level").isNotNull()).select(*WELL_KEY, epoch_days(F.col("date")).alias("x"), F.col("level").alias("y"))
+    parts = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pts.repartition(parts, *WELL_KEY)
 
 
 TREND_SCHEMA = T.StructType(
@@ -42,6 +51,21 @@ TREND_SCHEMA = T.StructType(
 )
 
 
+def _grid(x: np.ndarray, grid: int) -> np.ndarray:
+    """``grid`` evenly spaced points from the smallest to the largest x."""
+    lo, hi = x.min(), x.max()
+    return lo + (np.arange(grid) * (hi - lo)) / (grid - 1)
+
+
+def _keyed(pdf: pd.DataFrame, cols: list[str], values: dict[str, np.ndarray]) -> pd.DataFrame:
+    """A frame of ``values`` with the well key of ``pdf`` repeated on every row."""
+    key = pdf.iloc[0]
+    size = len(next(iter(values.values())))
+    out = {c: [key[c]] * size for c in WELL_KEY}
+    out.update(values)
+    return pd.DataFrame(out, columns=cols)
+
+
 def trend_for_well(pdf: pd.DataFrame, span: float = SPAN, grid: int = GRID_POINTS) -> pd.DataFrame:
     """Fit at ``grid`` evenly spaced points of one well's weekly points; no rows for fewer than 3 points."""
     cols = TREND_SCHEMA.fieldNames()
@@ -51,14 +75,12 @@ def trend_for_well(pdf: pd.DataFrame, span: float = SPAN, grid: int = GRID_POINT
     if n < 3:
         return pd.DataFrame(columns=cols)
     q = max(int(math.floor(span * n)), 1)
-    lo, hi = x.min(), x.max()
-    key = pdf.iloc[0]
-    out = []
-    for i in range(grid):
-        x0 = lo + (i * (hi - lo)) / (grid - 1)
-        row = _smoother_row(x, x0, q)
-        out.append((key["site"], key["bank"], key["well"], i, float(x0), None if row is None else float(row @ y)))
-    return pd.DataFrame(out, columns=cols)
+    x0 = _grid(x, grid)
+    rows, ok = _smoother_rows(x, x0, q)
+    fit = np.where(ok, rows @ y, np.nan)
+    out = _keyed(pdf, cols, {"grid_index": np.arange(grid, dtype=np.int32), "x": x0, "fit": fit})
+    out["fit"] = out["fit"].astype(object).where(ok, None)
+    return out
 
 
 def loess_trend(weekly: DataFrame, span: float = SPAN, grid: int = GRID_POINTS) -> DataFrame:
@@ -75,31 +97,50 @@ def loess_trend(weekly: DataFrame, span: float = SPAN, grid: int = GRID_POINTS)
     return pts.groupBy(*WELL_KEY).applyInPandas(lambda pdf: trend_for_well(pdf, span, grid), schema=TREND_SCHEMA)
 
 
-def _weights(x: np.ndarray, y_pos: float, q: int) -> np.ndarray | None:
-    d = np.abs(x - y_pos)
-    h = np.sort(d)[q - 1]
-    if h <= 0:
-        return None
-    w = np.where(d < h, (1.0 - (d / h) ** 3) ** 3, 0.0)
-    return w if np.count_nonzero(w) >= 3 else None
-
+def _smoother_rows(x: np.ndarray, x0: np.ndarray, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows l(x0) such that l(x0) @ y is the local quadratic fit at each point of ``x0``.
 
-def _smoother_row(x: np.ndarray, x0: float, q: int) -> np.ndarray | None:
-    """Weights l(x0) such that l(x0) @ y is the local quadratic fit at x0."""
-    w = _weights(x, x0, q)
-    if w is None:
-        return None
-    d = np.abs(x - x0)
-    h = np.sort(d)[q - 1]
-    u = (x - x0) / h
-    basis = np.vstack([np.ones_like(u), u, u * u]).T
-    wb = basis * w[:, None]
-    gram = basis.T @ wb
+    All points of ``x0`` are done at once: the bandwidth is the q-th smallest
+    distance, tricube weights vanish at and beyond it, and with u = (x - x0) / h
+    the fit's weights are w * (g0 + g1 u + g2 u^2), where g solves the 3 x 3
+    weighted moment system G g = e0 (G[a, b] = sum of w u^(a+b)). ``ok`` is
+    False where the bandwidth is zero, fewer than 3 weights are positive or
+    the system is singular; those rows are zero.
+    """
+    d = np.abs(x[None, :] - x0[:, None])
+    h = np.partition(d, q - 1, axis=1)[:, q - 1]
+    ok = h > 0
+    hs = np.where(ok, h, 1.0)
+    r = d / hs[:, None]
+    w = np.where(r < 1.0, (1.0 - r**3) ** 3, 0.0)
+    ok &= np.count_nonzero(w, axis=1) >= 3
+    u = (x[None, :] - x0[:, None]) / hs[:, None]
+    wu = w * u
+    wu2 = wu * u
+    m = [w.sum(axis=1), wu.sum(axis=1), wu2.sum(axis=1), (wu2 * u).sum(axis=1), (wu2 * u * u).sum(axis=1)]
+    gram = np.stack([np.stack([m[a + b] for b in range(3)], axis=-1) for a in range(3)], axis=-2)
+    gram[~ok] = np.eye(3)
+    e0 = np.zeros((len(x0), 3, 1))
+    e0[:, 0, 0] = 1.0
     try:
-        coef = np.linalg.solve(gram, wb.T)
+        g = np.linalg.solve(gram, e0)[:, :, 0]
     except np.linalg.LinAlgError:
-        return None
-    return coef[0]
+        g = np.zeros((len(x0), 3))
+        for i in range(len(x0)):
+            try:
+                g[i] = np.linalg.solve(gram[i], e0[i, :, 0])
+            except np.linalg.LinAlgError:
+                ok[i] = False
+    ok &= np.isfinite(g).all(axis=1)
+    rows = w * (g[:, 0:1] + g[:, 1:2] * u + g[:, 2:3] * u * u)
+    rows[~ok] = 0.0
+    return rows, ok
+
+
+def _smoother_row(x: np.ndarray, x0: float, q: int) -> np.ndarray | None:
+    """Weights l(x0) such that l(x0) @ y is the local quadratic fit at x0; None where it is undefined."""
+    rows, ok = _smoother_rows(x, np.array([x0], dtype=float), q)
+    return rows[0] if ok[0] else None
 
 
 def _betacf(a: float, b: float, x: float) -> float:
@@ -190,10 +231,9 @@ def band_for_well(pdf: pd.DataFrame, span: float = SPAN, grid: int = GRID_POINTS
     if n < 3:
         return pd.DataFrame(columns=cols)
     q = max(int(math.floor(span * n)), 1)
-    rows_l = [_smoother_row(x, xi, q) for xi in x]
+    big_l, all_ok = _smoother_rows(x, x, q)
     se_scale = t_mult = None
-    if all(r is not None for r in rows_l):
-        big_l = np.vstack(rows_l)
+    if all_ok.all():
         resid = y - big_l @ y
         m = np.eye(n) - big_l
         m = m.T @ m
@@ -202,21 +242,16 @@ def band_for_well(pdf: pd.DataFrame, span: float = SPAN, grid: int = GRID_POINTS
         if tr_m > 0 and tr_m2 > 0:
             se_scale = math.sqrt(float(resid @ resid) / tr_m)
             t_mult = student_t_quantile(0.5 + confidence / 2.0, tr_m * tr_m / tr_m2)
-    lo, hi = x.min(), x.max()
-    out = []
-    key = pdf.iloc[0]
-    for i in range(grid):
-        x0 = lo + (i * (hi - lo)) / (grid - 1)
-        l0 = _smoother_row(x, x0, q)
-        if l0 is None:
-            continue
-        fit = float(l0 @ y)
-        se = lower = upper = None
-        if se_scale is not None:
-            se = se_scale * float(np.sqrt(l0 @ l0))
-            lower, upper = fit - t_mult * se, fit + t_mult * se
-        out.append((key["site"], key["bank"], key["well"], i, float(x0), fit, se, lower, upper))
-    return pd.DataFrame(out, columns=cols)
+    x0 = _grid(x, grid)
+    rows, ok = _smoother_rows(x, x0, q)
+    fit = rows[ok] @ y
+    values = {"grid_index": np.arange(grid, dtype=np.int32)[ok], "x": x0[ok], "fit": fit}
+    if se_scale is not None:
+        se = se_scale * np.sqrt(np.einsum("ij,ij->i", rows[ok], rows[ok]))
+        values.update(se=se, lower=fit - t_mult * se, upper=fit + t_mult * se)
+    else:
+        values.update({c: np.full(len(fit), None, dtype=object) for c in ("se", "lower", "upper")})
+    return _keyed(pdf, cols, values)
 
 
 def loess_band(weekly: DataFrame, span: float = SPAN, grid: int = GRID_POINTS, confidence: float = CONFIDENCE) -> DataFrame:

@@ -12,17 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.operators import align, charts, cleaning, correlate, describe, merge, resample, seasons, sheets, trend, weekly
-from hydrospark.session import output_path
-from hydrospark.sources.store import write_table
-from hydrospark.sources.tables import Tables, load_tables
+from hydrospark.session import checkpoint_root, output_path
+from hydrospark.sources.store import StagedTables, input_fingerprint, write_table
+from hydrospark.sources.tables import TABLE_FILES, Tables, load_tables
 
 
 class Network:
     """Products of one network, built lazily from ``exports``, ``export_sheets`` and ``sheet_cells``."""
 
-    def __init__(self, tables: Tables, stations: DataFrame | None = None, wells: DataFrame | None = None):
-        """``stations`` and ``wells`` replace the merged readings, for example with stored readings tables."""
+    def __init__(
+        self,
+        tables: Tables,
+        stations: DataFrame | None = None,
+        wells: DataFrame | None = None,
+        staged: StagedTables | None = None,
+    ):
+        """``stations`` and ``wells`` replace the merged readings, for example with stored readings tables.
+
+        ``staged`` shares the stored intermediate tables (header rows, sheet
+        layout, typed rows, merged readings) with other jobs over the same
+        inputs; without it every job writes its own.
+        """
         self.tables = tables
+        self.staged = staged
         self._rows_stored = False
         if stations is not None:
             self.__dict__["stations"] = stations
@@ -30,8 +42,26 @@ class Network:
             self.__dict__["wells"] = wells
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Network":
-        return cls(load_tables(spark, data_dir))
+    def load(cls, spark: SparkSession, data_dir: str, reuse: bool = True, version: str | None = None) -> "Network":
+        """The network of the tables in ``data_dir``.
+
+        With ``reuse`` the intermediate tables are stored under the shared
+        checkpoint folder, keyed by ``version`` (default: a digest of the
+        input files' names, sizes and modification times), so the jobs of
+        one refresh parse the cells once between them instead of once each.
+        """
+        tables = load_tables(spark, data_dir)
+        if not reuse:
+            return cls(tables)
+        base = data_dir.rstrip("/")
+        key = version or input_fingerprint(spark, [f"{base}/{name}" for name in TABLE_FILES])
+        return cls(tables, staged=StagedTables(spark, f"{checkpoint_root(spark)}/hydrospark-stage/{key}"))
+
+    def _store(self, name: str, build) -> DataFrame:
+        """Store the product ``name`` once: in the shared stage when there is one, else in a new output folder."""
+        if self.staged is not None:
+            return self.staged.get_or_write(name, build)
+        return write_table(build(), output_path(self.spark, name))
 
     # Sheets and typed rows
 
@@ -42,17 +72,20 @@ class Network:
     @cached_property
     def header_rows(self) -> DataFrame:
         """Header row of every sheet, stored: one small row per sheet, found in one pass over the cells."""
-        return write_table(sheets.header_rows(self.tables.cells), output_path(self.spark, "header-rows"))
+        return self._store("header-rows", lambda: sheets.header_rows(self.tables.cells))
 
     @cached_property
     def layout(self) -> DataFrame:
         """Layout of every instrument sheet, stored once so each job joins the cells with a table of known size."""
         t = self.tables
-        layout = sheets.sheet_layout(t.exports, t.sheets, t.cells, self.header_rows)
-        return write_table(layout, output_path(self.spark, "sheet-layout"))
+        return self._store("sheet-layout", lambda: sheets.sheet_layout(t.exports, t.sheets, t.cells, self.header_rows))
 
     @cached_property
     def rows(self) -> DataFrame:
+        """Typed data rows; stored in the shared stage when there is one, since every product starts from them."""
+        if self.staged is not None:
+            self._rows_stored = True
+            return self.staged.get_or_write("typed-rows", lambda: sheets.sheet_rows(self.layout, self.tables.cells))
         return sheets.sheet_rows(self.layout, self.tables.cells)
 
     def store_rows(self) -> "Network":
@@ -62,8 +95,9 @@ class Network:
         from, so writing them once beats scanning and parsing the cells
         again for the second set of readings.
         """
+        rows = self.rows
         if not self._rows_stored:
-            self.__dict__["rows"] = write_table(self.rows, output_path(self.spark, "typed-rows"))
+            self.__dict__["rows"] = write_table(rows, output_path(self.spark, "typed-rows"))
             self._rows_stored = True
         return self
 
@@ -92,13 +126,12 @@ class Network:
     @cached_property
     def stations(self) -> DataFrame:
         """Current station readings, stored once: every forcing series branches from them."""
-        merged = merge.station_readings_merge(cleaning.station_rows(self.rows))
-        return write_table(merged, output_path(self.spark, "station-readings"))
+        return self._store("station-readings", lambda: merge.station_readings_merge(cleaning.station_rows(self.rows)))
 
     @cached_property
     def wells(self) -> DataFrame:
         """Current well readings, stored once: statistics, weekly series and correlations all read them."""
-        return write_table(merge.well_readings_merge(self.clean_wells), output_path(self.spark, "well-readings"))
+        return self._store("well-readings", lambda: merge.well_readings_merge(self.clean_wells))
 
     # Daily and monthly forcing series
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,3 +199,58 @@ class CommitLog:
     def last(self) -> int | None:
         units = self.committed()
         return units[-1] if units else None
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short digest of the files under ``paths``: their names, sizes and modification times.
+
+    Any rewrite, addition or removal of an input file changes it, so stored
+    tables derived from the inputs are found again only while the inputs are
+    unchanged. The listing is one file-system call per file; inputs kept in a
+    table format with snapshots can pass the snapshot id instead.
+    """
+    digest = hashlib.sha256()
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}|missing\n".encode())
+            continue
+        entries = []
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+            digest.update(b"\n")
+    return digest.hexdigest()[:20]
+
+
+class StagedTables:
+    """Tables derived from one version of a network's inputs, written once and shared by later jobs.
+
+    Layout: ``<root>/<name>/attempt=<random>/``. A table counts as stored
+    once its write job has committed (the ``_SUCCESS`` marker); a write
+    stopped halfway leaves an attempt without the marker, which is never
+    read, and the next job writes a new attempt beside it. Derived tables
+    are pure functions of the inputs, so any committed attempt serves.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self, name: str) -> str | None:
+        folder = f"{self.root}/{name}"
+        for attempt in list_dirs(self.spark, folder):
+            path = f"{folder}/{attempt}"
+            if attempt.startswith("attempt=") and path_exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return None
+
+    def get_or_write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name``, written from ``build()`` when no committed copy exists."""
+        path = self.committed(name)
+        if path is not None:
+            return self.spark.read.parquet(path)
+        return write_table(build(), f"{self.root}/{name}/attempt={new_run_id()}")

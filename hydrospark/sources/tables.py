@@ -56,6 +56,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+# File names of the delivered tables inside a network folder.
+TABLE_FILES = ("exports.parquet", "export_sheets.parquet", "sheet_cells.parquet")
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Read ``exports``, ``export_sheets`` and ``sheet_cells`` from a folder of Parquet tables."""
     base = data_dir.rstrip("/")
