@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions.dates import month_start
@@ -16,13 +16,34 @@ def month_spine(monthly: DataFrame, key: list[str], month_col: str = "month") ->
     return ext.select(*key, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias(month_col))
 
 
+def fill_months(monthly: DataFrame, key: list[str], values: dict[str, F.Column], month_col: str = "month") -> DataFrame:
+    """Dense monthly rows from each key's first to its last month: present months keep their values.
+
+    ``values`` maps each output column to the value of a month without a
+    row. Each present month is expanded to itself plus the empty months
+    before the next present month (found with ``lead`` over the key's
+    months), so the spine needs neither a second pass over ``monthly`` nor
+    a join back to it. The window holds one key's months, a few hundred rows.
+    """
+    w = Window.partitionBy(*key).orderBy(month_col)
+    nxt = F.lead(month_col).over(w)
+    last = F.coalesce(F.add_months(nxt, -1), F.col(month_col))
+    spread = monthly.withColumn("_last", last).select(
+        *key, *values, F.posexplode(F.sequence(F.col(month_col), F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias("_gap", "_month")
+    )
+    return spread.select(
+        *key,
+        F.col("_month").alias(month_col),
+        *[F.when(F.col("_gap") == 0, F.col(c)).otherwise(fill).alias(c) for c, fill in values.items()],
+    )
+
+
 def monthly_total(daily: DataFrame, value: str) -> DataFrame:
     """``(site, month, total)``: sum of the daily values per month, gaps and all-NULL months as 0."""
-    by_month = daily.groupBy("site", month_start(F.col("date")).alias("month")).agg(F.sum(value).alias("total"))
-    spine = month_spine(by_month, ["site"])
-    return spine.join(by_month, ["site", "month"], "left").select(
-        "site", "month", F.coalesce(F.col("total"), F.lit(0.0)).alias("total")
+    by_month = daily.groupBy("site", month_start(F.col("date")).alias("month")).agg(
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("total")
     )
+    return fill_months(by_month, ["site"], {"total": F.lit(0.0)}).select("site", "month", "total")
 
 
 def reservoir_monthly(readings: DataFrame) -> DataFrame:
@@ -34,8 +55,8 @@ def reservoir_monthly(readings: DataFrame) -> DataFrame:
     by_month = daily.groupBy("site", month_start(F.col("date")).alias("month")).agg(
         F.avg("upstream").alias("upstream"), F.avg("downstream").alias("downstream")
     )
-    spine = month_spine(by_month, ["site"])
-    return spine.join(by_month, ["site", "month"], "left").select("site", "month", "upstream", "downstream")
+    empty = F.lit(None).cast("double")
+    return fill_months(by_month, ["site"], {"upstream": empty, "downstream": empty}).select("site", "month", "upstream", "downstream")
 
 
 def forcing_series(pumping: DataFrame, rainfall: DataFrame, reservoir: DataFrame) -> DataFrame:

@@ -382,7 +382,8 @@ def well_hydrograph_data(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = write_table(net.weekly_series, output_path(spark, "weekly-series"))
     chart = net.hydrograph(ws)
     path = output_path(spark, "hydrographs")
-    chart.repartition("chart_id").write.mode("errorifexists").partitionBy("chart_id").parquet(path)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chart.repartition(parts, "chart_id").write.mode("errorifexists").partitionBy("chart_id").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select(*chart_ops.CHART_COLUMNS)
 

@@ -161,7 +161,10 @@ class Network:
 
     @cached_property
     def forcing(self) -> DataFrame:
-        return resample.forcing_series(self.pumping_monthly, self.rainfall_monthly, self.reservoir_monthly)
+        """The four monthly series of every site, stored once: each well correlation reads them."""
+        return self._store(
+            "forcing-series", lambda: resample.forcing_series(self.pumping_monthly, self.rainfall_monthly, self.reservoir_monthly)
+        )
 
     @cached_property
     def reservoir_filled(self) -> DataFrame:
