@@ -1,0 +1,69 @@
+"""Staged intermediate tables: shared by jobs over the same inputs, never read half-written."""
+
+from __future__ import annotations
+
+import os
+import shutil
+
+from pyspark.sql import functions as F
+
+from hydrospark.plans import jobs
+from hydrospark.plans.network import Network
+from hydrospark.sources.store import StagedTables, input_fingerprint
+from hydrospark.sources.tables import TABLE_FILES
+
+
+def _same(a, b):
+    b = b.select(*a.columns)
+    return a.count() == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_jobs_over_the_same_inputs_share_the_staged_tables(spark, small_dir, tmp_path):
+    stage = StagedTables(spark, str(tmp_path / "stage"))
+    first = Network(Network.load(spark, small_dir, reuse=False).tables, staged=stage)
+    wells = first.wells
+    written = stage.committed("well-readings")
+    assert written is not None
+    second = Network(Network.load(spark, small_dir, reuse=False).tables, staged=stage)
+    assert second.wells.inputFiles() == wells.inputFiles()
+    assert stage.committed("well-readings") == written
+    assert _same(second.wells, jobs.well_readings_merge(spark, small_dir))
+
+
+def test_reuse_gives_the_results_of_a_fresh_run(spark, small_dir):
+    fresh = Network.load(spark, small_dir, reuse=False)
+    staged = Network.load(spark, small_dir)
+    assert _same(fresh.stations, staged.stations)
+    assert _same(fresh.seasonal_stats, staged.seasonal_stats)
+    assert _same(fresh.forcing, Network.load(spark, small_dir).forcing)
+
+
+def test_a_write_stopped_halfway_is_never_read(spark, tmp_path):
+    root = str(tmp_path / "stage")
+    stage = StagedTables(spark, root)
+    # A half-written attempt: data files but no commit marker.
+    spark.range(5).write.parquet(f"{root}/numbers/attempt=stopped")
+    os.remove(f"{root}/numbers/attempt=stopped/_SUCCESS")
+    assert stage.committed("numbers") is None
+    out = stage.get_or_write("numbers", lambda: spark.range(3).withColumn("twice", F.col("id") * 2))
+    assert sorted(r.twice for r in out.collect()) == [0, 2, 4]
+    assert stage.committed("numbers").endswith(out.inputFiles()[0].split("/")[-2])
+    again = stage.get_or_write("numbers", lambda: spark.range(100))
+    assert again.count() == 3
+
+
+def test_changed_inputs_change_the_key(spark, small_dir, tmp_path):
+    copy = tmp_path / "net"
+    copy.mkdir()
+    for name in TABLE_FILES:
+        shutil.copy(f"{small_dir}/{name}", copy / name)
+    paths = [str(copy / name) for name in TABLE_FILES]
+    before = input_fingerprint(spark, paths)
+    assert input_fingerprint(spark, paths) == before
+    # Replace the exports file with one holding a repeated row.
+    exports = spark.read.parquet(f"{small_dir}/{TABLE_FILES[0]}")
+    exports.unionByName(exports.limit(1)).coalesce(1).write.parquet(str(tmp_path / "grown"))
+    grown = next(p for p in os.listdir(tmp_path / "grown") if p.endswith(".parquet"))
+    os.remove(copy / TABLE_FILES[0])
+    shutil.copy(tmp_path / "grown" / grown, copy / TABLE_FILES[0])
+    assert input_fingerprint(spark, paths) != before
