@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.functions.stats import pearson_aggs, with_pearson
+from hydrospark.functions.stats import pearson_aggs, t_test_p, with_pearson
 from hydrospark.operators.merge import WELL_KEY
 from hydrospark.operators.resample import SERIES_NAMES
 
@@ -104,3 +104,55 @@ def forcing_lag_correlation(monthly: DataFrame, series: DataFrame, name: str = "
     lags = m.select(*WELL_KEY).distinct().select(*WELL_KEY, F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_months"))
     out = lags.join(stats, [*WELL_KEY, "lag_months"], "left")
     return with_pearson(out).select(*WELL_KEY, F.col("lag_months").cast("int").alias("lag_months"), "n", "r", "p", "label")
+
+
+def pumping_response(monthly: DataFrame, pumping: DataFrame) -> DataFrame:
+    """Per well, mean monthly level in months of high against low pumping, with a two-sample t test.
+
+    A site's month is ``high`` when its pumping total is above the median of
+    the site's monthly totals and ``low`` when below; months at the median
+    fall in neither. For each well the months with a mean level are split
+    by regime: ``n_high``, ``n_low``, their mean levels and ``difference``
+    (high minus low). ``t`` is Student's two-sample statistic with pooled
+    variance on n_high + n_low - 2 degrees of freedom and ``p`` its exact
+    two-sided p-value; both are NULL with fewer than 2 months in a regime or
+    no spread within the regimes. A negative difference means the level is
+    lower while the site pumps more. Every aggregate is map-side combined;
+    the per-site median reads one site's months, a few hundred rows.
+    """
+    medians = pumping.groupBy("site").agg(F.median("total").alias("_median"))
+    regime = (
+        pumping.join(medians, "site")
+        .select(
+            "site", "month",
+            F.when(F.col("total") > F.col("_median"), F.lit("high")).when(F.col("total") < F.col("_median"), F.lit("low")).alias("regime"),
+        )
+        .filter(F.col("regime").isNotNull())
+    )
+    levels = monthly.filter(F.col("mean_level").isNotNull()).select(*WELL_KEY, "month", "mean_level").join(regime, ["site", "month"])
+
+    def side(name: str, agg):
+        return agg(F.when(F.col("regime") == name, F.col("mean_level")))
+
+    stats = levels.groupBy(*WELL_KEY).agg(
+        side("high", F.count).alias("n_high"),
+        side("low", F.count).alias("n_low"),
+        side("high", F.avg).alias("mean_high"),
+        side("low", F.avg).alias("mean_low"),
+        side("high", F.var_samp).alias("_var_high"),
+        side("low", F.var_samp).alias("_var_low"),
+    )
+    wells = monthly.select(*WELL_KEY).distinct()
+    out = wells.join(stats, WELL_KEY, "left")
+    n1 = F.coalesce(F.col("n_high"), F.lit(0)).cast("bigint")
+    n2 = F.coalesce(F.col("n_low"), F.lit(0)).cast("bigint")
+    dof = n1 + n2 - 2
+    pooled = ((n1 - 1) * F.col("_var_high") + (n2 - 1) * F.col("_var_low")) / dof
+    diff = F.col("mean_high") - F.col("mean_low")
+    t = F.when((n1 >= 2) & (n2 >= 2) & (pooled > 0), diff / F.sqrt(pooled * (F.lit(1.0) / n1 + F.lit(1.0) / n2)))
+    out = out.select(*WELL_KEY, n1.alias("n_high"), n2.alias("n_low"), "mean_high", "mean_low", diff.alias("difference"), t.alias("t"))
+    # Student's t on dof degrees of freedom has the same two-sided p as a correlation
+    # r = t / sqrt(t^2 + dof) tested on dof + 2 pairs.
+    dof = F.col("n_high") + F.col("n_low") - 2
+    r = F.col("t") / F.sqrt(F.col("t") * F.col("t") + dof)
+    return out.withColumn("p", t_test_p(r, dof + 2))

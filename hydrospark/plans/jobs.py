@@ -397,3 +397,9 @@ def forcing_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each well's monthly level with rainfall 0 to 6 months earlier."""
     net = _net(spark, data_dir).store_rows()
     return correlate.forcing_lag_correlation(net.monthly_well_mean, net.forcing)
+
+
+def pumping_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean level of each well in months of high against low site pumping, with a t test."""
+    net = _net(spark, data_dir)
+    return correlate.pumping_response(net.monthly_well_mean, net.pumping_monthly)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -51,3 +52,42 @@ def test_forcing_lag_correlation_matches_numpy(spark):
         x, y = np.array(pairs).T
         assert r.n == len(pairs)
         assert r.r == pytest.approx(float(np.corrcoef(x, y)[0, 1]), abs=1e-12)
+
+
+def _t_two_sided_p(t: float, nu: int) -> float:
+    """Two-sided p of Student's t by Simpson integration of its density from 0 to |t|."""
+    c = math.gamma((nu + 1) / 2) / (math.sqrt(nu * math.pi) * math.gamma(nu / 2))
+    steps = 20000
+    h = abs(t) / steps
+    f = [c * (1 + (k * h) ** 2 / nu) ** (-(nu + 1) / 2) for k in range(steps + 1)]
+    area = h / 3 * (f[0] + f[-1] + 4 * sum(f[1:-1:2]) + 2 * sum(f[2:-1:2]))
+    return 1.0 - 2.0 * area
+
+
+def test_pumping_response_matches_a_pooled_t_test(spark):
+    rng = np.random.default_rng(5)
+    months = [_add_months(D(2020, 1, 1), k) for k in range(25)]
+    pumping = rng.gamma(3.0, 40.0, size=25)
+    pumping[7] = np.median(pumping)  # an odd month exactly at the median: in neither regime
+    level = 90 - 0.02 * pumping + rng.normal(scale=0.4, size=25)
+    rows = [("S", "right", "W1", m, float(v), 1) for m, v in zip(months, level)]
+    rows[3] = ("S", "right", "W1", months[3], None, 0)  # a month without a level
+    rows += [("S", "left", "W2", months[0], 91.0, 1), ("T", "left", "W3", months[0], 92.0, 1)]
+    monthly = spark.createDataFrame(rows, "site string, bank string, well string, month date, mean_level double, n_levels int")
+    totals = spark.createDataFrame([("S", m, float(v)) for m, v in zip(months, pumping)], "site string, month date, total double")
+    got = {r.well: r for r in correlate.pumping_response(monthly, totals).collect()}
+    assert sorted(got) == ["W1", "W2", "W3"]
+
+    med = float(np.median(pumping))
+    high = [lv for k, lv in enumerate(level) if k != 3 and pumping[k] > med]
+    low = [lv for k, lv in enumerate(level) if k != 3 and pumping[k] < med]
+    n1, n2 = len(high), len(low)
+    pooled = ((n1 - 1) * np.var(high, ddof=1) + (n2 - 1) * np.var(low, ddof=1)) / (n1 + n2 - 2)
+    t = (np.mean(high) - np.mean(low)) / math.sqrt(pooled * (1 / n1 + 1 / n2))
+    r = got["W1"]
+    assert (r.n_high, r.n_low) == (n1, n2)
+    assert r.difference == pytest.approx(np.mean(high) - np.mean(low), abs=1e-12)
+    assert r.t == pytest.approx(t, rel=1e-9)
+    assert r.p == pytest.approx(_t_two_sided_p(t, n1 + n2 - 2), abs=1e-9)
+    assert got["W2"].t is None and got["W2"].p is None and got["W2"].n_high + got["W2"].n_low <= 1
+    assert (got["W3"].n_high, got["W3"].n_low, got["W3"].t) == (0, 0, None)
