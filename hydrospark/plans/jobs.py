@@ -379,7 +379,7 @@ def band_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_hydrograph_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hydrograph layers written as one folder per well and read back."""
     net = _net(spark, data_dir)
-    ws = write_table(net.weekly_series, output_path(spark, "weekly-series"))
+    ws = net.weekly_series if net.staged is not None else write_table(net.weekly_series, output_path(spark, "weekly-series"))
     chart = net.hydrograph(ws)
     path = output_path(spark, "hydrographs")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -225,7 +225,11 @@ class Network:
 
     @cached_property
     def weekly_series(self) -> DataFrame:
-        return weekly.well_weekly_series(self.week_spine, self.weekly_strict_mean)
+        """Weekly level per well; stored in the shared stage when there is one, since trend, band, limits, charts and gaps read it."""
+        def build() -> DataFrame:
+            return weekly.well_weekly_series(self.week_spine, self.weekly_strict_mean)
+
+        return build() if self.staged is None else self.staged.get_or_write("weekly-series", build)
 
     @cached_property
     def loess_trend(self) -> DataFrame:
