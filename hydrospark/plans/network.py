@@ -6,6 +6,9 @@ products they need and Spark plans only those. Nothing here collects data.
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import pathlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,21 @@ from hydrospark.sources.store import StagedTables, input_fingerprint, write_tabl
 from hydrospark.sources.tables import TABLE_FILES, Tables, load_tables
 
 
+# Session setting that narrows which jobs share staged tables, such as one refresh run.
+STAGE_SCOPE_CONF = "hydrospark.stage.scope"
+
+
+@functools.cache
+def library_digest() -> str:
+    """Digest of this package's source files: staged tables are only shared by jobs of the same code."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:20]
+
+
 class Network:
     """Products of one network, built lazily from ``exports``, ``export_sheets`` and ``sheet_cells``."""
 
@@ -47,16 +65,26 @@ class Network:
 
         With ``reuse`` the intermediate tables are stored under the shared
         checkpoint folder, keyed by ``version`` (default: a digest of the
-        input files' names, sizes and modification times), so the jobs of
-        one refresh parse the cells once between them instead of once each.
+        input files' names, sizes and modification times), the library's own
+        source (so a new release never reads tables an older one derived)
+        and the session setting ``hydrospark.stage.scope`` (for example a
+        refresh run id, to share the tables only among that run's jobs). The
+        jobs of one refresh then parse the cells once between them instead
+        of once each.
         """
         tables = load_tables(spark, data_dir)
         if not reuse:
             return cls(tables)
         base = data_dir.rstrip("/")
-        key = version or input_fingerprint(spark, [f"{base}/{name}" for name in TABLE_FILES])
+        inputs = version or input_fingerprint(spark, [f"{base}/{name}" for name in TABLE_FILES])
+        scope = spark.conf.get(STAGE_SCOPE_CONF, "") or ""
+        key = hashlib.sha256(f"{inputs}|{library_digest()}|{scope}".encode()).hexdigest()[:20]
         return cls(tables, staged=StagedTables(spark, f"{checkpoint_root(spark)}/hydrospark-stage/{key}"))
 
+    def _share(self, name: str, build) -> DataFrame:
+        """The product ``name`` from the shared stage when there is one; otherwise built within this job."""
+        return build() if self.staged is None else self.staged.get_or_write(name, build)
+
     def _store(self, name: str, build) -> DataFrame:
         """Store the product ``name`` once: in the shared stage when there is one, else in a new output folder."""
         if self.staged is not None:
@@ -149,15 +177,15 @@ class Network:
 
     @cached_property
     def pumping_monthly(self) -> DataFrame:
-        return resample.monthly_total(self.pump_daily, "pumping")
+        return self._share("pumping-monthly", lambda: resample.monthly_total(self.pump_daily, "pumping"))
 
     @cached_property
     def rainfall_monthly(self) -> DataFrame:
-        return resample.monthly_total(self.rain_daily, "rainfall")
+        return self._share("rainfall-monthly", lambda: resample.monthly_total(self.rain_daily, "rainfall"))
 
     @cached_property
     def reservoir_monthly(self) -> DataFrame:
-        return resample.reservoir_monthly(self.stations)
+        return self._share("reservoir-monthly", lambda: resample.reservoir_monthly(self.stations))
 
     @cached_property
     def forcing(self) -> DataFrame:
@@ -226,10 +254,7 @@ class Network:
     @cached_property
     def weekly_series(self) -> DataFrame:
         """Weekly level per well; stored in the shared stage when there is one, since trend, band, limits, charts and gaps read it."""
-        def build() -> DataFrame:
-            return weekly.well_weekly_series(self.week_spine, self.weekly_strict_mean)
-
-        return build() if self.staged is None else self.staged.get_or_write("weekly-series", build)
+        return self._share("weekly-series", lambda: weekly.well_weekly_series(self.week_spine, self.weekly_strict_mean))
 
     @cached_property
     def loess_trend(self) -> DataFrame:

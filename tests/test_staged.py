@@ -67,3 +67,16 @@ def test_changed_inputs_change_the_key(spark, small_dir, tmp_path):
     os.remove(copy / TABLE_FILES[0])
     shutil.copy(tmp_path / "grown" / grown, copy / TABLE_FILES[0])
     assert input_fingerprint(spark, paths) != before
+
+
+def test_the_stage_scope_separates_refresh_runs(spark, small_dir):
+    previous = spark.conf.get("hydrospark.stage.scope", "")
+    try:
+        spark.conf.set("hydrospark.stage.scope", "run-a")
+        first = Network.load(spark, small_dir).staged.root
+        assert Network.load(spark, small_dir).staged.root == first
+        spark.conf.set("hydrospark.stage.scope", "run-b")
+        assert Network.load(spark, small_dir).staged.root != first
+    finally:
+        spark.conf.set("hydrospark.stage.scope", previous)
+    assert Network.load(spark, small_dir, reuse=False).staged is None
