@@ -25,12 +25,11 @@ def station_order(readings: DataFrame) -> DataFrame:
     return numbered.join(counts, "site")
 
 
-def align_stations(readings: DataFrame, role: str = "pump") -> DataFrame:
-    """Daily rows ``(site, date, values)`` of one station role, anchored on the site's first station.
+def _station_lists(readings: DataFrame, role: str) -> DataFrame:
+    """Per ``(site, date)`` with an anchor row: ``_filled``, one list per station in name order.
 
-    ``values`` holds one element per station in name order. Each anchor row
-    is combined with each same-date row of every other station, or with a
-    NULL when that station has none, as a chain of left joins would do.
+    A station's list holds its values that date, or a single NULL when it has
+    none, so every list contributes at least one choice to a combination.
     """
     r = readings.filter(F.col("role") == role).select("site", "instrument", "date", "value")
     order = station_order(r)
@@ -48,7 +47,17 @@ def align_stations(readings: DataFrame, role: str = "pump") -> DataFrame:
         F.col("_lists"),
         lambda lst: F.when(F.size(lst) == 0, F.array(F.lit(None).cast("double"))).otherwise(lst),
     )
-    per_date = per_date.withColumn("_filled", filled)
+    return per_date.select("site", "date", "stations", filled.alias("_filled"))
+
+
+def align_stations(readings: DataFrame, role: str = "pump") -> DataFrame:
+    """Daily rows ``(site, date, values)`` of one station role, anchored on the site's first station.
+
+    ``values`` holds one element per station in name order. Each anchor row
+    is combined with each same-date row of every other station, or with a
+    NULL when that station has none, as a chain of left joins would do.
+    """
+    per_date = _station_lists(readings, role)
     start = F.transform(F.element_at(F.col("_filled"), 1), lambda v: F.array(v))
     rest = F.slice(F.col("_filled"), 2, F.greatest(F.col("stations") - 1, F.lit(0)))
     combos = F.aggregate(
@@ -59,6 +68,64 @@ def align_stations(readings: DataFrame, role: str = "pump") -> DataFrame:
     return per_date.select("site", "date", F.explode(combos).alias("values"))
 
 
+def _times_station(poly, st) -> F.Column:
+    """``poly`` (coefficients by count of non-NULL values) times one station's choices ``z + n·x``."""
+    return F.transform(
+        F.sequence(F.lit(0), F.size(poly)),
+        lambda i: F.coalesce(F.get(poly, i) * st["z"], F.lit(0.0)) + F.coalesce(F.get(poly, i - 1) * st["n"], F.lit(0.0)),
+    )
+
+
+def daily_mean_total(readings: DataFrame, role: str, name: str, leading: int | None = None) -> DataFrame:
+    """``(site, date, name)``: per anchor date, the sum over its aligned rows of each row's mean.
+
+    Each aligned row's mean is over the non-NULL values among its first
+    ``leading`` stations (all when None); rows without any are skipped, so a
+    date whose rows are all NULL sums to 0. The sum is what a monthly total
+    of ``pump_daily_mean`` / ``rain_daily_mean`` rows needs, computed from
+    per-station counts and sums instead of forming the combinations, whose
+    number is the product of the stations' repeats that date.
+
+    For a station j, its values' share of the total is ``s_j`` times the sum
+    over the other leading stations' choices of ``1 / (non-NULL count + 1)``;
+    the counts come from the polynomial ``prod (z_k + n_k x)`` over those
+    stations. Stations after the leading ones only multiply every row.
+    """
+    per_date = _station_lists(readings, role)
+    stats = F.transform(
+        F.col("_filled"),
+        lambda lst: F.struct(
+            F.size(F.filter(lst, lambda v: v.isNotNull())).cast("double").alias("n"),
+            F.size(F.filter(lst, lambda v: v.isNull())).cast("double").alias("z"),
+            F.aggregate(F.filter(lst, lambda v: v.isNotNull()), F.lit(0.0), lambda acc, v: acc + v).alias("s"),
+        ),
+    )
+    per_date = per_date.select("site", "date", stats.alias("_st"))
+    if leading is None:
+        head, repeats = F.col("_st"), F.lit(1.0)
+    else:
+        head = F.slice(F.col("_st"), 1, leading)
+        tail = F.slice(F.col("_st"), leading + 1, F.greatest(F.size(F.col("_st")) - leading, F.lit(0)))
+        repeats = F.aggregate(tail, F.lit(1.0), lambda acc, st: acc * (st["n"] + st["z"]))
+    per_date = per_date.select("site", "date", head.alias("_head"), repeats.alias("_repeats"))
+    h = F.col("_head")
+    idx = F.sequence(F.lit(1), F.size(h))
+
+    def share(j):
+        others = F.aggregate(
+            idx,
+            F.array(F.lit(1.0)),
+            lambda poly, k: F.when(k == j, poly).otherwise(_times_station(poly, F.element_at(h, k))),
+        )
+        weights = F.aggregate(
+            F.transform(others, lambda c, i: c / (i + 1)), F.lit(0.0), lambda acc, w: acc + w
+        )
+        return F.element_at(h, j)["s"] * weights
+
+    total = F.aggregate(idx, F.lit(0.0), lambda acc, j: acc + share(j))
+    return per_date.select("site", "date", (total * F.col("_repeats")).alias(name))
+
+
 def array_mean(values) -> F.Column:
     """Mean of the non-NULL elements; NULL when there are none."""
     present = F.filter(values, lambda v: v.isNotNull())

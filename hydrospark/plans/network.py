@@ -177,11 +177,18 @@ class Network:
 
     @cached_property
     def pumping_monthly(self) -> DataFrame:
-        return self._share("pumping-monthly", lambda: resample.monthly_total(self.pump_daily, "pumping"))
+        # Summed per date from station counts: the aligned rows themselves are
+        # never formed, so repeated readings do not multiply the work.
+        return self._share(
+            "pumping-monthly",
+            lambda: resample.monthly_total(align.daily_mean_total(self.stations, "pump", "pumping", align.PUMPS_AVERAGED), "pumping"),
+        )
 
     @cached_property
     def rainfall_monthly(self) -> DataFrame:
-        return self._share("rainfall-monthly", lambda: resample.monthly_total(self.rain_daily, "rainfall"))
+        return self._share(
+            "rainfall-monthly", lambda: resample.monthly_total(align.daily_mean_total(self.stations, "rain", "rainfall"), "rainfall")
+        )
 
     @cached_property
     def reservoir_monthly(self) -> DataFrame:

@@ -6,8 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hydrospark.operators import correlate, seasons
+from hydrospark.operators import align, correlate, seasons
 from hydrospark.plans.network import Network
 from readings import stations
 
@@ -113,3 +114,29 @@ def test_pumping_rainfall_correlation_matches_numpy(spark):
     assert got["S"].n == 14
     assert got["S"].r == pytest.approx(float(np.corrcoef(x, y)[0, 1]), abs=1e-12)
     assert got["T"].n == 1 and got["T"].r is None and got["T"].label is None
+
+
+@pytest.mark.parametrize("leading", [None, 1, 4])
+def test_daily_mean_total_equals_sum_over_aligned_rows(spark, leading):
+    # Random readings made up for the test: up to seven pumps per site, repeated
+    # dates and NULL values, so the aligned rows multiply.
+    rng = np.random.default_rng(11)
+    rows = []
+    for site in ["A", "B", "C"]:
+        for p in range(int(rng.integers(1, 8))):
+            for _ in range(int(rng.integers(3, 30))):
+                value = None if rng.random() < 0.25 else float(rng.integers(0, 400)) / 4
+                rows.append((site, "pumps", f"P{p}", "pump", D(2021, 1, int(rng.integers(1, 7))), value))
+    st = stations(spark, rows)
+    values = F.col("values") if leading is None else F.slice("values", 1, leading)
+    brute = (
+        align.align_stations(st, "pump")
+        .select("site", "date", align.array_mean(values).alias("m"))
+        .groupBy("site", "date")
+        .agg(F.coalesce(F.sum("m"), F.lit(0.0)).alias("m"))
+    )
+    want = {(r.site, r.date): r.m for r in brute.collect()}
+    got = {(r.site, r.date): r.pumping for r in align.daily_mean_total(st, "pump", "pumping", leading).collect()}
+    assert got.keys() == want.keys()
+    for key, m in want.items():
+        assert got[key] == pytest.approx(m, rel=1e-12, abs=1e-9)
