@@ -122,8 +122,13 @@ def daily_mean_total(readings: DataFrame, role: str, name: str, leading: int | N
         )
         return F.element_at(h, j)["s"] * weights
 
-    total = F.aggregate(idx, F.lit(0.0), lambda acc, j: acc + share(j))
-    return per_date.select("site", "date", (total * F.col("_repeats")).alias(name))
+    total = F.aggregate(idx, F.lit(0.0), lambda acc, j: acc + share(j)) * F.col("_repeats")
+    # Most dates have one row per station: a single aligned row, whose mean
+    # needs no polynomial. Only dates with repeats take the general branch.
+    single = F.forall(h, lambda st: st["n"] + st["z"] == 1) & (F.col("_repeats") == 1)
+    present = F.aggregate(h, F.lit(0.0), lambda acc, st: acc + st["n"])
+    row_mean = F.when(present > 0, F.aggregate(h, F.lit(0.0), lambda acc, st: acc + st["s"]) / present).otherwise(F.lit(0.0))
+    return per_date.select("site", "date", F.when(single, row_mean).otherwise(total).alias(name))
 
 
 def array_mean(values) -> F.Column:
