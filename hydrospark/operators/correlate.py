@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.functions.stats import pearson_aggs, t_test_p, with_pearson
+from hydrospark.functions.stats import pearson_aggs, pearson_r, t_test_p, with_pearson
 from hydrospark.operators.merge import WELL_KEY
 from hydrospark.operators.resample import SERIES_NAMES
 
@@ -156,3 +156,40 @@ def pumping_response(monthly: DataFrame, pumping: DataFrame) -> DataFrame:
     dof = F.col("n_high") + F.col("n_low") - 2
     r = F.col("t") / F.sqrt(F.col("t") * F.col("t") + dof)
     return out.withColumn("p", t_test_p(r, dof + 2))
+
+
+def level_trend(monthly: DataFrame) -> DataFrame:
+    """Per well, the straight-line trend of its monthly mean level over time.
+
+    Each month with a mean level is one point, ``x`` its first day in years
+    since 1970-01-01 (months between / 12), so a well read every hour counts
+    no more than one read once a month. Columns: ``site, bank, well, months``
+    (points), ``first_month``, ``last_month``, ``slope`` (least-squares
+    change of level per year), ``stderr`` (its standard error from the
+    residual variance on months - 2 degrees of freedom), ``r`` (Pearson r of
+    level with time) and ``p`` (two-sided p of Student's t test of a zero
+    slope, the same test as r = 0). ``slope`` is NULL with fewer than 2
+    months; ``stderr``, ``r`` and ``p`` with fewer than 3 or no spread.
+    Every aggregate is a map-side combined sum per well.
+    """
+    x = F.months_between(F.col("month"), F.lit("1970-01-01").cast("date")) / 12.0
+    points = monthly.filter(F.col("mean_level").isNotNull()).select(*WELL_KEY, "month", x.alias("x"), F.col("mean_level").alias("y"))
+    stats = points.groupBy(*WELL_KEY).agg(
+        *pearson_aggs("x", "y"), F.min("month").alias("first_month"), F.max("month").alias("last_month")
+    )
+    n, sxx, syy, sxy = F.col("n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
+    slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
+    residual = F.greatest(syy - sxy * sxy / sxx, F.lit(0.0))
+    stderr = F.when((n >= 3) & (sxx > 0), F.sqrt(residual / (n - 2) / sxx))
+    r = pearson_r(n, sxx, syy, sxy)
+    wells = monthly.select(*WELL_KEY).distinct()
+    out = wells.join(stats, WELL_KEY, "left").select(
+        *WELL_KEY,
+        F.coalesce(n, F.lit(0)).cast("bigint").alias("months"),
+        "first_month",
+        "last_month",
+        slope.alias("slope"),
+        stderr.alias("stderr"),
+        r.alias("r"),
+    )
+    return out.withColumn("p", t_test_p(F.col("r"), F.col("months")))

@@ -403,3 +403,8 @@ def pumping_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean level of each well in months of high against low site pumping, with a t test."""
     net = _net(spark, data_dir)
     return correlate.pumping_response(net.monthly_well_mean, net.pumping_monthly)
+
+
+def well_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line trend of each well's monthly mean level, in level units per year, with its test."""
+    return correlate.level_trend(_net(spark, data_dir).monthly_well_mean)

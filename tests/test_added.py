@@ -91,3 +91,40 @@ def test_pumping_response_matches_a_pooled_t_test(spark):
     assert r.p == pytest.approx(_t_two_sided_p(t, n1 + n2 - 2), abs=1e-9)
     assert got["W2"].t is None and got["W2"].p is None and got["W2"].n_high + got["W2"].n_low <= 1
     assert (got["W3"].n_high, got["W3"].n_low, got["W3"].t) == (0, 0, None)
+
+
+def test_level_trend_matches_least_squares(spark):
+    rng = np.random.default_rng(9)
+    months = [_add_months(D(2019, 6, 1), k) for k in range(30)]
+    level = 85 + 0.05 * np.arange(30) + rng.normal(scale=0.3, size=30)
+    rows = [("S", "right", "W1", m, float(v), 1) for m, v in zip(months, level)]
+    rows[4] = ("S", "right", "W1", months[4], None, 0)  # a month without a level
+    rows += [
+        ("S", "left", "W2", months[0], 91.0, 1),  # one month only
+        ("S", "left", "W3", months[0], 90.0, 1),
+        ("S", "left", "W3", months[12], 88.0, 2),  # two months: a slope, no error
+        ("T", "left", "W4", months[0], 70.0, 1),
+        ("T", "left", "W4", months[1], 70.0, 1),
+        ("T", "left", "W4", months[2], 70.0, 1),  # flat: zero slope, r undefined
+    ]
+    monthly = spark.createDataFrame(rows, "site string, bank string, well string, month date, mean_level double, n_levels int")
+    got = {r.well: r for r in correlate.level_trend(monthly).collect()}
+    assert sorted(got) == ["W1", "W2", "W3", "W4"]
+
+    keep = [k for k in range(30) if k != 4]
+    x = np.array([((months[k].year - 1970) * 12 + months[k].month - 1) / 12 for k in keep])
+    y = level[keep]
+    slope, intercept = np.polyfit(x, y, 1)
+    resid = y - (slope * x + intercept)
+    n = len(x)
+    se = math.sqrt(resid @ resid / (n - 2) / np.sum((x - x.mean()) ** 2))
+    r = got["W1"]
+    assert (r.months, r.first_month, r.last_month) == (n, months[0], months[29])
+    assert r.slope == pytest.approx(slope, rel=1e-9)
+    assert r.stderr == pytest.approx(se, rel=1e-9)
+    assert r.r == pytest.approx(float(np.corrcoef(x, y)[0, 1]), abs=1e-12)
+    assert r.p == pytest.approx(_t_two_sided_p(slope / se, n - 2), abs=1e-9)
+
+    assert (got["W2"].months, got["W2"].slope, got["W2"].stderr, got["W2"].p) == (1, None, None, None)
+    assert got["W3"].months == 2 and got["W3"].slope == pytest.approx(-2.0) and got["W3"].stderr is None
+    assert got["W4"].slope == 0.0 and got["W4"].stderr == 0.0 and got["W4"].r is None and got["W4"].p is None
