@@ -140,3 +140,21 @@ def test_daily_mean_total_equals_sum_over_aligned_rows(spark, leading):
     assert got.keys() == want.keys()
     for key, m in want.items():
         assert got[key] == pytest.approx(m, rel=1e-12, abs=1e-9)
+
+
+def test_daily_mean_total_single_rows_and_trailing_repeats(spark):
+    rows = [
+        ("S", "pumps", "P1", "pump", D(2021, 1, 1), 10.0),
+        ("S", "pumps", "P2", "pump", D(2021, 1, 1), 30.0),
+        ("S", "pumps", "P4", "pump", D(2021, 1, 1), None),
+        ("S", "pumps", "P5", "pump", D(2021, 1, 1), 1000.0),  # fifth pump: outside the mean, one row
+        ("S", "pumps", "P1", "pump", D(2021, 1, 2), 10.0),
+        ("S", "pumps", "P2", "pump", D(2021, 1, 2), 20.0),
+        ("S", "pumps", "P5", "pump", D(2021, 1, 2), 1.0),
+        ("S", "pumps", "P5", "pump", D(2021, 1, 2), 2.0),  # two rows: the date's row counts twice
+        ("S", "pumps", "P1", "pump", D(2021, 1, 3), None),  # anchor without a value: sums to 0
+        ("S", "pumps", "P2", "pump", D(2021, 1, 4), 7.0),  # no anchor row: no aligned row
+        ("S", "pumps", "P3", "pump", D(2021, 1, 9), 1.0),
+    ]
+    got = {r.date: r.pumping for r in align.daily_mean_total(stations(spark, rows), "pump", "pumping", 4).collect()}
+    assert got == {D(2021, 1, 1): 20.0, D(2021, 1, 2): 30.0, D(2021, 1, 3): 0.0}
