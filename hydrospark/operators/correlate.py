@@ -173,19 +173,19 @@ def level_trend(monthly: DataFrame) -> DataFrame:
     Every aggregate is a map-side combined sum per well.
     """
     x = F.months_between(F.col("month"), F.lit("1970-01-01").cast("date")) / 12.0
-    points = monthly.filter(F.col("mean_level").isNotNull()).select(*WELL_KEY, "month", x.alias("x"), F.col("mean_level").alias("y"))
-    stats = points.groupBy(*WELL_KEY).agg(
-        *pearson_aggs("x", "y"), F.min("month").alias("first_month"), F.max("month").alias("last_month")
-    )
+    points = monthly.select(*WELL_KEY, "month", x.alias("x"), F.col("mean_level").alias("y"))
+    # The regression aggregates skip months without a level, so wells whose
+    # months all lack one stay in the result with 0 months, with no join.
+    dated = F.when(F.col("y").isNotNull(), F.col("month"))
+    stats = points.groupBy(*WELL_KEY).agg(*pearson_aggs("x", "y"), F.min(dated).alias("first_month"), F.max(dated).alias("last_month"))
     n, sxx, syy, sxy = F.col("n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
     slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
     residual = F.greatest(syy - sxy * sxy / sxx, F.lit(0.0))
     stderr = F.when((n >= 3) & (sxx > 0), F.sqrt(residual / (n - 2) / sxx))
     r = pearson_r(n, sxx, syy, sxy)
-    wells = monthly.select(*WELL_KEY).distinct()
-    out = wells.join(stats, WELL_KEY, "left").select(
+    out = stats.select(
         *WELL_KEY,
-        F.coalesce(n, F.lit(0)).cast("bigint").alias("months"),
+        n.cast("bigint").alias("months"),
         "first_month",
         "last_month",
         slope.alias("slope"),

@@ -106,10 +106,11 @@ def test_level_trend_matches_least_squares(spark):
         ("T", "left", "W4", months[0], 70.0, 1),
         ("T", "left", "W4", months[1], 70.0, 1),
         ("T", "left", "W4", months[2], 70.0, 1),  # flat: zero slope, r undefined
+        ("T", "left", "W5", months[0], None, 0),  # no month with a level
     ]
     monthly = spark.createDataFrame(rows, "site string, bank string, well string, month date, mean_level double, n_levels int")
     got = {r.well: r for r in correlate.level_trend(monthly).collect()}
-    assert sorted(got) == ["W1", "W2", "W3", "W4"]
+    assert sorted(got) == ["W1", "W2", "W3", "W4", "W5"]
 
     keep = [k for k in range(30) if k != 4]
     x = np.array([((months[k].year - 1970) * 12 + months[k].month - 1) / 12 for k in keep])
@@ -128,3 +129,4 @@ def test_level_trend_matches_least_squares(spark):
     assert (got["W2"].months, got["W2"].slope, got["W2"].stderr, got["W2"].p) == (1, None, None, None)
     assert got["W3"].months == 2 and got["W3"].slope == pytest.approx(-2.0) and got["W3"].stderr is None
     assert got["W4"].slope == 0.0 and got["W4"].stderr == 0.0 and got["W4"].r is None and got["W4"].p is None
+    assert (got["W5"].months, got["W5"].first_month, got["W5"].slope, got["W5"].p) == (0, None, None, None)
