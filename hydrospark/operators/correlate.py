@@ -129,12 +129,14 @@ def pumping_response(monthly: DataFrame, pumping: DataFrame) -> DataFrame:
         )
         .filter(F.col("regime").isNotNull())
     )
-    levels = monthly.filter(F.col("mean_level").isNotNull()).select(*WELL_KEY, "month", "mean_level").join(regime, ["site", "month"])
+    # A left join keeps every well's months, so wells without a month in
+    # either regime stay in the result with no second pass over the wells.
+    levels = monthly.select(*WELL_KEY, "month", "mean_level").join(regime, ["site", "month"], "left")
 
     def side(name: str, agg):
         return agg(F.when(F.col("regime") == name, F.col("mean_level")))
 
-    stats = levels.groupBy(*WELL_KEY).agg(
+    out = levels.groupBy(*WELL_KEY).agg(
         side("high", F.count).alias("n_high"),
         side("low", F.count).alias("n_low"),
         side("high", F.avg).alias("mean_high"),
@@ -142,8 +144,6 @@ def pumping_response(monthly: DataFrame, pumping: DataFrame) -> DataFrame:
         side("high", F.var_samp).alias("_var_high"),
         side("low", F.var_samp).alias("_var_low"),
     )
-    wells = monthly.select(*WELL_KEY).distinct()
-    out = wells.join(stats, WELL_KEY, "left")
     n1 = F.coalesce(F.col("n_high"), F.lit(0)).cast("bigint")
     n2 = F.coalesce(F.col("n_low"), F.lit(0)).cast("bigint")
     dof = n1 + n2 - 2
