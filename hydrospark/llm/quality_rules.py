@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.llm import words
+from hydrospark.llm.storage import stored
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WINDOW = 5
@@ -117,7 +118,7 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
     judged alike; an empty table gives an empty result.
     """
     rows = measured(docs)
-    rates = host_rates(rows, host).select("_host", "host_rate")
+    rates = stored(host_rates(rows, host).select("_host", "host_rate"), "host-rates")  # its size decides the kind of join
     joined = rows.drop("host_rate", "kept").join(rates, rows[host].eqNullSafe(rates["_host"]), "left").drop("_host")
     return joined.withColumn("kept", ~F.col("rule_failed") & (F.col("host_rate") <= max_host_rate))
 
