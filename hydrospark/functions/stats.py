@@ -30,6 +30,15 @@ def round_half_even_2(values: pd.Series) -> pd.Series:
     return values.map(_round2).astype("float64")
 
 
+def exact_mean(column: str) -> Column:
+    """Average of a column; exactly the reading itself where all are equal.
+
+    A sum divided by its count may differ from it in the last digit, which would
+    make a stuck instrument's monthly means vary with the number of readings.
+    """
+    return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
+
+
 def pearson_aggs(x: str, y: str) -> list[Column]:
     """Aggregates over complete (x, y) pairs: count and centred sums of squares and products."""
     return [

@@ -143,6 +143,22 @@ def pump_daily_mean(aligned: DataFrame, pumps: int = PUMPS_AVERAGED) -> DataFram
     return aligned.select("site", "date", array_mean(F.slice(F.col("values"), 1, pumps)).alias("pumping"))
 
 
+def pump_daily_distinct(readings: DataFrame, pumps: int = PUMPS_AVERAGED) -> DataFrame:
+    """Daily pumping per site, each pump counting by the mean of its distinct values that day.
+
+    The first ``pumps`` pumps by name are averaged over those with a value;
+    dates on which the first pump has no row are absent. A reading pasted twice
+    changes nothing.
+    """
+    pump = readings.filter(F.col("role") == "pump").select("site", "instrument", "date", "value")
+    names = pump.select("site", "instrument").distinct()
+    ranked = names.withColumn("_rank", F.row_number().over(Window.partitionBy("site").orderBy("instrument")))
+    daily = pump.groupBy("site", "date", "instrument", "value").agg(F.lit(1)).groupBy("site", "date", "instrument").agg(F.avg("value").alias("_mean"))
+    used = daily.join(ranked.filter(F.col("_rank") <= pumps), ["site", "instrument"])
+    by_date = used.groupBy("site", "date").agg(F.min("_rank").alias("_first"), F.avg("_mean").alias("pumping"))
+    return by_date.filter((F.col("_first") == 1) & F.col("date").isNotNull()).select("site", "date", "pumping")
+
+
 def rain_daily_mean(aligned: DataFrame) -> DataFrame:
     """Daily rainfall per aligned row: mean over all gauges."""
     return aligned.select("site", "date", array_mean(F.col("values")).alias("rainfall"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.functions.dates import month_start, season_of_month
-from hydrospark.operators.sheets import SHEET_KEY, data_cells
+from hydrospark.operators.sheets import BLOCK_KEY, BLOCK_ROWS, SHEET_KEY, data_cells
 
 _STATION_COLS = ["site", "export_id", "exported_at", "instrument", "sheet_pos", "row_pos", "date"]
 
@@ -58,13 +58,14 @@ def bad_value_quarantine(rows: DataFrame, layout: DataFrame, cells: DataFrame) -
     reason = F.when(bad_date & bad_value, "both").when(bad_date, "date").otherwise("value")
     bad = rows.filter(bad_date | bad_value).select(*SHEET_KEY, "row_pos", "kind", "instrument", reason.alias("reason"))
     key = [*SHEET_KEY, "row_pos"]
+    flagged = bad.select(*key, F.floor(F.col("row_pos") / BLOCK_ROWS).alias("block"))
     is_date = F.col("col_pos") == F.col("date_col")
     is_value = F.col("col_pos") == F.col("value_col")
     texts = (
         data_cells(layout, cells)
         .filter(is_date | is_value)
-        .join(bad.select(*key), key, "left_semi")
-        .groupBy(*key)
+        .join(flagged, [*BLOCK_KEY, "row_pos"], "left_semi")
+        .groupBy(*BLOCK_KEY, "row_pos")
         .agg(F.max(F.when(is_date, F.col("text"))).alias("date_text"), F.max(F.when(is_value, F.col("text"))).alias("value_text"))
     )
     return bad.join(texts, key, "left").select(*key, "kind", "instrument", "date_text", "value_text", "reason")
@@ -95,7 +96,7 @@ def repeated_rows(layout: DataFrame, cells: DataFrame) -> DataFrame:
     spread over many groups rather than held by one task.
     """
     dc = data_cells(layout, cells, ("instrument",))
-    signatures = dc.groupBy(*SHEET_KEY, "row_pos", "instrument").agg(
+    signatures = dc.groupBy(*BLOCK_KEY, "row_pos", "instrument").agg(
         F.array_sort(F.collect_list(F.struct("col_pos", "text"))).alias("_cells")
     )
     groups = signatures.groupBy(*SHEET_KEY, "instrument", "_cells").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.functions.stats import round_half_even_2
+from hydrospark.functions.stats import exact_mean, round_half_even_2
 from hydrospark.operators.merge import WELL_KEY
 
 STAT_NAMES = ("mean", "max", "min", "median", "sd")
@@ -63,7 +63,7 @@ def monthly_well_mean(wells: DataFrame) -> DataFrame:
     return (
         wells.filter(F.col("date").isNotNull())
         .groupBy(*WELL_KEY, F.col("month_start").alias("month"))
-        .agg(F.avg("level_m").alias("mean_level"), F.count("level_m").alias("n_levels"))
+        .agg(exact_mean("level_m").alias("mean_level"), F.count("level_m").alias("n_levels"))
     )
 
 

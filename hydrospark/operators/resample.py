@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions.dates import month_start
+from hydrospark.functions.stats import exact_mean
 
 SERIES_NAMES = ("rainfall", "pumping", "upstream", "downstream")
 
@@ -53,7 +54,7 @@ def reservoir_monthly(readings: DataFrame) -> DataFrame:
     down = stage.filter(F.col("role") == "downstream").select("site", "date", F.col("value").alias("downstream"))
     daily = up.join(down, ["site", "date"], "left")
     by_month = daily.groupBy("site", month_start(F.col("date")).alias("month")).agg(
-        F.avg("upstream").alias("upstream"), F.avg("downstream").alias("downstream")
+        exact_mean("upstream").alias("upstream"), exact_mean("downstream").alias("downstream")
     )
     empty = F.lit(None).cast("double")
     return fill_months(by_month, ["site"], {"upstream": empty, "downstream": empty}).select("site", "month", "upstream", "downstream")

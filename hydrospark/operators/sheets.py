@@ -35,6 +35,10 @@ WELL_FIELDS = {
 
 SHEET_KEY = ["export_id", "sheet_pos"]
 
+# Rows of a sheet that are joined and gathered together; a very large sheet is many blocks.
+BLOCK_ROWS = 5_000
+BLOCK_KEY = [*SHEET_KEY, "block"]
+
 
 # Header cells in SQL over ``sheet_cells``: two rows below each sheet's first used row.
 PROMOTE_HEADER_SQL = """
@@ -49,11 +53,11 @@ FROM used u JOIN hr ON u.export_id = hr.export_id AND u.sheet_pos = hr.sheet_pos
 
 
 def header_rows(cells: DataFrame) -> DataFrame:
-    """Header row of each sheet: two rows below its first used row."""
+    """Header row of each sheet, two rows below its first used row, and its last row."""
     return (
-        cells.filter(is_used(F.col("text")))
-        .groupBy(*SHEET_KEY)
-        .agg((F.min("row_pos") + 2).alias("header_row"))
+        cells.groupBy(*SHEET_KEY)
+        .agg((F.min(F.when(is_used(F.col("text")), F.col("row_pos"))) + 2).alias("header_row"), F.max("row_pos").alias("last_row"))
+        .filter(F.col("header_row").isNotNull())
     )
 
 
@@ -62,9 +66,12 @@ def promote_header(cells: DataFrame, rows: DataFrame | None = None) -> DataFrame
 
     ``rows`` is the output of :func:`header_rows` when the caller has
     already stored it; a stored table carries its size, so the planner can
-    broadcast it when it is small and fall back to a shuffle join otherwise.
+    broadcast it when it is small and fall back to a shuffle join otherwise,
+    and the scan skips what lies below the lowest header row.
     """
     hr = header_rows(cells) if rows is None else rows
+    if rows is not None:
+        cells = cells.filter(F.col("row_pos") <= F.lit(rows.agg(F.max("header_row")).first()[0] or 0))
     c = cells.alias("c")
     joined = c.join(
         hr.alias("h"),
@@ -108,9 +115,9 @@ def normalize_headers(headers: DataFrame, exports: DataFrame) -> DataFrame:
     return named.select("export_id", "sheet_pos", "col_pos", "header", "name")
 
 
-def header_fields(cells: DataFrame, exports: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+def header_fields(headers: DataFrame, exports: DataFrame) -> DataFrame:
     """Which header cell holds which required field: ``export_id, sheet_pos, header_row, col_pos, field``."""
-    headers = promote_header(cells, rows).join(exports.select("export_id", "kind"), "export_id", "inner")
+    headers = headers.join(exports.select("export_id", "kind"), "export_id", "inner")
     stripped = strip_ws(F.col("header"))
     station_field = F.when(stripped == DATE_HEADER, "date")
     for kind, header in VALUE_HEADERS.items():
@@ -127,35 +134,45 @@ def header_fields(cells: DataFrame, exports: DataFrame, rows: DataFrame | None =
 FIELD_COLS = ["date_col", "value_col", "collar_col", "reading_col", "depth_col"]
 
 
-def sheet_layout(exports: DataFrame, sheets: DataFrame, cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """One row per instrument sheet: catalog columns, header row, required column positions and ``valid``.
+def sheet_layout(exports: DataFrame, sheets: DataFrame, rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per instrument sheet: catalog columns, header and last row, required column positions and ``valid``.
+
+    ``rows`` and ``headers`` are the outputs of :func:`header_rows` and :func:`promote_header`.
 
     The leftmost matching header is used. Pump, rain and stage sheets need the
     date and value columns; well sheets also need collar, reading and depth.
     """
     cat = sheet_catalog(exports, sheets).filter(F.col("role").isNotNull())
-    fields = header_fields(cells, exports, rows)
+    fields = header_fields(headers, exports)
     pos = fields.groupBy(*SHEET_KEY).agg(
         F.first("header_row").alias("header_row"),
         *[F.min(F.when(F.col("field") == f, F.col("col_pos"))).alias(f"{f}_col") for f in ("date", "value", "collar", "reading", "depth")],
     )
-    layout = cat.join(pos, SHEET_KEY, "left")
+    layout = cat.join(pos, SHEET_KEY, "left").join(rows.select(*SHEET_KEY, "last_row"), SHEET_KEY, "left")
     has_station = F.col("date_col").isNotNull() & F.col("value_col").isNotNull()
     has_well = has_station & F.col("collar_col").isNotNull() & F.col("reading_col").isNotNull() & F.col("depth_col").isNotNull()
     valid = F.when(F.col("kind") == "wells", has_well).otherwise(has_station)
     return layout.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def sheet_blocks(layout: DataFrame, *attrs: str) -> DataFrame:
+    """The valid sheets with the given columns, one row for each block of ``BLOCK_ROWS`` rows."""
+    blocks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("last_row") / BLOCK_ROWS)))
+    return layout.filter(F.col("valid")).select(*SHEET_KEY, *attrs, blocks.alias("block"))
+
+
 def data_cells(layout: DataFrame, cells: DataFrame, attrs: tuple[str, ...] = ()) -> DataFrame:
     """Non-blank cells below the header row of valid sheets, with the header row and field positions.
 
     Only the sheet key, header row and field positions (plus ``attrs``) travel
-    with every cell; the join's small side is one row per sheet, which the
-    adaptive planner broadcasts when it is small and otherwise splits by skew.
+    with every cell. The join is keyed by sheet and block of rows, so that a
+    very large sheet is spread over many tasks when its small side, one row per
+    sheet and block, is too big to broadcast. Group by ``BLOCK_KEY`` and more to
+    keep that partitioning.
     """
-    valid = layout.filter(F.col("valid")).select(*SHEET_KEY, "header_row", *FIELD_COLS, *attrs)
+    valid = sheet_blocks(layout, "header_row", *FIELD_COLS, *attrs)
     present = cells.filter(F.col("text").isNotNull() & (F.col("cell_type") != "blank"))
-    joined = present.join(valid, SHEET_KEY, "inner")
+    joined = present.withColumn("block", F.floor(F.col("row_pos") / BLOCK_ROWS)).join(valid, BLOCK_KEY, "inner")
     return joined.filter(F.col("row_pos") > F.col("header_row"))
 
 
@@ -171,7 +188,7 @@ def sheet_rows(layout: DataFrame, cells: DataFrame) -> DataFrame:
     ``reading_m`` and ``depth_m``.
 
     Each required cell is parsed where it is read, and the row is then
-    gathered by an aggregate keyed by sheet and row whose buffers are all
+    gathered by an aggregate keyed by sheet, block and row whose buffers are all
     fixed-width (dates, doubles, flags), so it runs as a map-side combined
     hash aggregate and even a very large sheet spreads over many tasks.
     """
@@ -182,7 +199,7 @@ def sheet_rows(layout: DataFrame, cells: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("col_pos") == F.col(f"{field}_col"), expr))
 
     number = parse_number(F.col("_t"), trimmed=True)
-    gathered = dc.groupBy(*SHEET_KEY, "row_pos").agg(
+    gathered = dc.groupBy(*BLOCK_KEY, "row_pos").agg(
         at("date", F.lit(True)).alias("has_date"),
         at("date", parse_day_first(F.col("_t"), F.col("cell_type"), trimmed=True)).alias("date"),
         at("value", F.lit(True)).alias("has_value"),
@@ -191,8 +208,7 @@ def sheet_rows(layout: DataFrame, cells: DataFrame) -> DataFrame:
         at("reading", number).alias("reading_m"),
         at("depth", number).alias("depth_m"),
     )
-    attrs = layout.filter(F.col("valid")).select(*SHEET_KEY, *ROW_ATTRS)
-    return gathered.join(attrs, SHEET_KEY, "inner").select(
+    return gathered.join(sheet_blocks(layout, *ROW_ATTRS), BLOCK_KEY, "inner").select(
         *SHEET_KEY, "row_pos", *ROW_ATTRS,
         F.coalesce(F.col("has_date"), F.lit(False)).alias("has_date"),
         "date",

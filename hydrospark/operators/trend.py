@@ -233,7 +233,8 @@ def band_for_well(pdf: pd.DataFrame, span: float = SPAN, grid: int = GRID_POINTS
     q = max(int(math.floor(span * n)), 1)
     big_l, all_ok = _smoother_rows(x, x, q)
     se_scale = t_mult = None
-    if all_ok.all():
+    # A local quadratic over three weighted points passes through them and leaves no residual.
+    if all_ok.all() and np.count_nonzero(big_l, axis=1).max() > 3:
         resid = y - big_l @ y
         m = np.eye(n) - big_l
         m = m.T @ m

@@ -95,7 +95,7 @@ def parse_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_pumping(spark: SparkSession, data_dir: str) -> DataFrame:
     net = _net(spark, data_dir)
     _quarantine_sheets(spark, net, ["pump"], "pump-sheets")
-    return net.clean_pumping.drop()
+    return net.clean_pumping
 
 
 def clean_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +224,10 @@ def align_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _net(spark, data_dir).aligned_pumps
 
 
+def daily_pumping_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Network.load(spark, data_dir).pump_daily_distinct
+
+
 def pump_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _net(spark, data_dir).pump_daily
 

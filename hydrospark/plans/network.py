@@ -6,53 +6,23 @@ products they need and Spark plans only those. Nothing here collects data.
 
 from __future__ import annotations
 
-import functools
-import hashlib
-import pathlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.operators import align, charts, cleaning, correlate, describe, merge, resample, seasons, sheets, trend, weekly
-from hydrospark.session import checkpoint_root, output_path
-from hydrospark.sources.store import StagedTables, input_fingerprint, write_table
-from hydrospark.sources.tables import TABLE_FILES, Tables, load_tables
-
-
-# Session setting that narrows which jobs share staged tables, such as one refresh run.
-STAGE_SCOPE_CONF = "hydrospark.stage.scope"
-
-
-@functools.cache
-def library_digest() -> str:
-    """Digest of this package's source files: staged tables are only shared by jobs of the same code."""
-    root = pathlib.Path(__file__).resolve().parent.parent
-    digest = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.relative_to(root).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:20]
+from hydrospark.session import output_path
+from hydrospark.sources.store import write_table
+from hydrospark.sources.tables import Tables, load_tables
 
 
 class Network:
     """Products of one network, built lazily from ``exports``, ``export_sheets`` and ``sheet_cells``."""
 
-    def __init__(
-        self,
-        tables: Tables,
-        stations: DataFrame | None = None,
-        wells: DataFrame | None = None,
-        staged: StagedTables | None = None,
-    ):
-        """``stations`` and ``wells`` replace the merged readings, for example with stored readings tables.
-
-        ``staged`` shares the stored intermediate tables (header rows, sheet
-        layout, typed rows, merged readings) with other jobs over the same
-        inputs; without it every job writes its own.
-        """
+    def __init__(self, tables: Tables, stations: DataFrame | None = None, wells: DataFrame | None = None):
+        """``stations`` and ``wells`` replace the merged readings, for example with stored readings tables."""
         self.tables = tables
-        self.staged = staged
         self._rows_stored = False
         if stations is not None:
             self.__dict__["stations"] = stations
@@ -60,36 +30,13 @@ class Network:
             self.__dict__["wells"] = wells
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, reuse: bool = True, version: str | None = None) -> "Network":
-        """The network of the tables in ``data_dir``.
-
-        With ``reuse`` the intermediate tables are stored under the shared
-        checkpoint folder, keyed by ``version`` (default: a digest of the
-        input files' names, sizes and modification times), the library's own
-        source (so a new release never reads tables an older one derived)
-        and the session setting ``hydrospark.stage.scope`` (for example a
-        refresh run id, to share the tables only among that run's jobs). The
-        jobs of one refresh then parse the cells once between them instead
-        of once each.
-        """
-        tables = load_tables(spark, data_dir)
-        if not reuse:
-            return cls(tables)
-        base = data_dir.rstrip("/")
-        inputs = version or input_fingerprint(spark, [f"{base}/{name}" for name in TABLE_FILES])
-        scope = spark.conf.get(STAGE_SCOPE_CONF, "") or ""
-        key = hashlib.sha256(f"{inputs}|{library_digest()}|{scope}".encode()).hexdigest()[:20]
-        return cls(tables, staged=StagedTables(spark, f"{checkpoint_root(spark)}/hydrospark-stage/{key}"))
-
-    def _share(self, name: str, build) -> DataFrame:
-        """The product ``name`` from the shared stage when there is one; otherwise built within this job."""
-        return build() if self.staged is None else self.staged.get_or_write(name, build)
-
-    def _store(self, name: str, build) -> DataFrame:
-        """Store the product ``name`` once: in the shared stage when there is one, else in a new output folder."""
-        if self.staged is not None:
-            return self.staged.get_or_write(name, build)
-        return write_table(build(), output_path(self.spark, name))
+    def load(cls, spark: SparkSession, data_dir: str) -> "Network":
+        """The network of the tables in ``data_dir``."""
+        return cls(load_tables(spark, data_dir))
+
+    def _store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the product ``name`` to a new output folder, for the branches of this job that read it."""
+        return write_table(rows, output_path(self.spark, name))
 
     # Sheets and typed rows
 
@@ -100,20 +47,18 @@ class Network:
     @cached_property
     def header_rows(self) -> DataFrame:
         """Header row of every sheet, stored: one small row per sheet, found in one pass over the cells."""
-        return self._store("header-rows", lambda: sheets.header_rows(self.tables.cells))
+        return self._store("header-rows", sheets.header_rows(self.tables.cells))
 
     @cached_property
     def layout(self) -> DataFrame:
         """Layout of every instrument sheet, stored once so each job joins the cells with a table of known size."""
         t = self.tables
-        return self._store("sheet-layout", lambda: sheets.sheet_layout(t.exports, t.sheets, t.cells, self.header_rows))
+        headers = self._store("header-cells", sheets.promote_header(t.cells, self.header_rows))
+        return self._store("sheet-layout", sheets.sheet_layout(t.exports, t.sheets, self.header_rows, headers))
 
     @cached_property
     def rows(self) -> DataFrame:
-        """Typed data rows; stored in the shared stage when there is one, since every product starts from them."""
-        if self.staged is not None:
-            self._rows_stored = True
-            return self.staged.get_or_write("typed-rows", lambda: sheets.sheet_rows(self.layout, self.tables.cells))
+        """Typed data rows."""
         return sheets.sheet_rows(self.layout, self.tables.cells)
 
     def store_rows(self) -> "Network":
@@ -154,12 +99,12 @@ class Network:
     @cached_property
     def stations(self) -> DataFrame:
         """Current station readings, stored once: every forcing series branches from them."""
-        return self._store("station-readings", lambda: merge.station_readings_merge(cleaning.station_rows(self.rows)))
+        return self._store("station-readings", merge.station_readings_merge(cleaning.station_rows(self.rows)))
 
     @cached_property
     def wells(self) -> DataFrame:
         """Current well readings, stored once: statistics, weekly series and correlations all read them."""
-        return self._store("well-readings", lambda: merge.well_readings_merge(self.clean_wells))
+        return self._store("well-readings", merge.well_readings_merge(self.clean_wells))
 
     # Daily and monthly forcing series
 
@@ -171,6 +116,10 @@ class Network:
     def pump_daily(self) -> DataFrame:
         return align.pump_daily_mean(self.aligned_pumps)
 
+    @cached_property
+    def pump_daily_distinct(self) -> DataFrame:
+        return align.pump_daily_distinct(self.stations)
+
     @cached_property
     def rain_daily(self) -> DataFrame:
         return align.rain_daily_mean(align.align_stations(self.stations, "rain"))
@@ -179,27 +128,20 @@ class Network:
     def pumping_monthly(self) -> DataFrame:
         # Summed per date from station counts: the aligned rows themselves are
         # never formed, so repeated readings do not multiply the work.
-        return self._share(
-            "pumping-monthly",
-            lambda: resample.monthly_total(align.daily_mean_total(self.stations, "pump", "pumping", align.PUMPS_AVERAGED), "pumping"),
-        )
+        return resample.monthly_total(align.daily_mean_total(self.stations, "pump", "pumping", align.PUMPS_AVERAGED), "pumping")
 
     @cached_property
     def rainfall_monthly(self) -> DataFrame:
-        return self._share(
-            "rainfall-monthly", lambda: resample.monthly_total(align.daily_mean_total(self.stations, "rain", "rainfall"), "rainfall")
-        )
+        return resample.monthly_total(align.daily_mean_total(self.stations, "rain", "rainfall"), "rainfall")
 
     @cached_property
     def reservoir_monthly(self) -> DataFrame:
-        return self._share("reservoir-monthly", lambda: resample.reservoir_monthly(self.stations))
+        return resample.reservoir_monthly(self.stations)
 
     @cached_property
     def forcing(self) -> DataFrame:
         """The four monthly series of every site, stored once: each well correlation reads them."""
-        return self._store(
-            "forcing-series", lambda: resample.forcing_series(self.pumping_monthly, self.rainfall_monthly, self.reservoir_monthly)
-        )
+        return self._store("forcing-series", resample.forcing_series(self.pumping_monthly, self.rainfall_monthly, self.reservoir_monthly))
 
     @cached_property
     def reservoir_filled(self) -> DataFrame:
@@ -260,8 +202,8 @@ class Network:
 
     @cached_property
     def weekly_series(self) -> DataFrame:
-        """Weekly level per well; stored in the shared stage when there is one, since trend, band, limits, charts and gaps read it."""
-        return self._share("weekly-series", lambda: weekly.well_weekly_series(self.week_spine, self.weekly_strict_mean))
+        """Weekly level per well."""
+        return weekly.well_weekly_series(self.week_spine, self.weekly_strict_mean)
 
     @cached_property
     def loess_trend(self) -> DataFrame:
