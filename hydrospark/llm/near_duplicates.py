@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.llm import words
 from hydrospark.llm.components import components
 from hydrospark.llm.storage import stored
 
-SLOTS = 128
-#: Two documents at similarity 0.8 share one of 25 bands of five slots with probability 0.99995.
-BANDS, ROWS = 25, 5
+SLOTS = 512
+#: Two documents at similarity 0.8 share one of 64 bands of eight slots with probability 0.99999, at 0.4 with 0.04.
+BANDS, ROWS = 64, 8
+#: Slots kept as one byte each, eight to a long, to estimate a similarity before reading full sets.
+BYTES = 128
+NEIGHBOURS = 4
 U64 = np.uint64
 
 
@@ -35,15 +38,19 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int, slots: i
     signature = np.full(owners * slots, np.iinfo(np.uint64).max, U64)
     start = words.mix(elements + U64(0x1F83D9ABFB41BD6B))
     step = (start >> U64(32)) | U64(1)
+    active = np.unique(owner)
     for rank in range(slots):
         slot = ((start + U64(rank) * step) & U64(slots - 1)).astype(np.int64)
         value = (U64(rank) << U64(32)) | (words.mix(elements + U64((rank + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> U64(32))
         np.minimum.at(signature, owner * slots + slot, value)
-        active = signature.reshape(owners, slots).max(1) >= U64(rank + 1) << U64(32)
-        going = active[owner]
-        if not going.any():
+        active = active[signature.reshape(owners, slots)[active].max(1) >= U64(rank + 1) << U64(32)]
+        if not len(active):
             break
-        elements, owner, start, step = elements[going], owner[going], start[going], step[going]
+        going = np.zeros(owners, bool)
+        going[active] = True
+        going = going[owner]
+        if not going.all():
+            elements, owner, start, step = elements[going], owner[going], start[going], step[going]
     return signature.reshape(owners, slots)
 
 
@@ -57,17 +64,18 @@ def _sketches(shingle: int, texts: pa.Array) -> pa.Array:
         bands = np.zeros((owners, BANDS), U64)
         for row in range(ROWS):
             bands = words.mix(bands * U64(31) + signature[:, row : BANDS * ROWS : ROWS])
-        slots = (words.mix(signature) >> U64(56)).astype(np.uint8)
+        bands = words.mix(bands + np.arange(BANDS, dtype=U64))  # bands don't meet each other
+        slots = (words.mix(signature[:, :: SLOTS // BYTES]) >> U64(56)).astype(np.uint8)
         filled = counts > 0
         return [
             counts,
             words.sums(codes, first).view(np.int64),
             words.sums(words.mix(codes), first).view(np.int64),
             words.lists(bands[filled].view(np.int64).ravel(), filled * BANDS, pa.int64()),
-            pa.array([bytes(x) for x in slots], pa.binary()),
+            words.lists(slots.view(np.int64).ravel(), np.full(owners, BYTES // 8), pa.int64()),
         ]
 
-    return words.by_piece(texts, measure, ["n_shingles", "set_1", "set_2", "bands", "slots"], [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()])
+    return words.by_piece(texts, measure, ["n_shingles", "set_1", "set_2", "bands", "slots"], [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())], most=4000)
 
 
 def _sets(shingle: int, texts: pa.Array) -> pa.Array:
@@ -78,12 +86,20 @@ def _sets(shingle: int, texts: pa.Array) -> pa.Array:
     return words.by_piece(texts, measure, ["codes"], [pa.list_(pa.int64())])
 
 
-def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Number of equal slots of two signatures of one byte a slot."""
-    if not len(a):
-        return pa.array([], pa.int32())
-    grid = lambda x: np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SLOTS)
-    return pa.array((grid(a) == grid(b)).sum(1).astype(np.int32))
+def _plausible(a: str, b: str, percent: int) -> Column:
+    """Whether two rows of slots agree about as much as those of similar sets do.
+
+    The bound lies five standard deviations below the expected agreement.
+    """
+    share = percent / 100
+    least = BYTES * (share - 5 * (share * (1 - share) / BYTES) ** 0.5)
+    different = F.lit(0)
+    for k in range(BYTES // 8):
+        bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        for shift in (4, 2, 1):  # gather each byte's bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        different += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return different <= int(BYTES - least)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -110,39 +126,41 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     repeated rows before if one is to stay. Other columns are ignored.
 
     Copies are reduced to one representative before banding. In each band's
-    bucket, members are compared with two leaders; where a bucket still holds
-    several groups, members outside its main group are compared with all of it.
+    bucket, members are compared with a leader and, where several groups remain,
+    with another random one and NEIGHBOURS random members on either side. Small
+    buckets are so compared in full. In a large one a link is found through any of
+    the dozens of members met in all shared bands; a text could only be missed if
+    it resembles very few of a large group.
     """
     docs = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).cast("binary").alias("_text"))
-    sketch = F.arrow_udf(lambda texts: _sketches(shingle, texts), "n_shingles long, set_1 long, set_2 long, bands array<long>, slots binary")
+    sketch = F.arrow_udf(lambda texts: _sketches(shingle, texts), "n_shingles long, set_1 long, set_2 long, bands array<long>, slots array<long>")
     rows = stored(docs.select("_id", sketch("_text").alias("s")).select("_id", "s.*"), "sketches")
     same = ["n_shingles", "set_1", "set_2"]
     classes = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("_id").alias("rep"))
     member = stored(rows.select("_id", *same).join(classes, same, "left").select("_id", "n_shingles", "rep"), "classes")
     chosen = rows.join(member.where("_id = rep").select("_id").distinct(), "_id", "left_semi").dropDuplicates(["_id"])
-    reps = stored(chosen.select("_id", "n_shingles", "bands", "slots"), "representatives")
-
-    banded = reps.select("_id", F.posexplode("bands").alias("band", "code"))
-    shuffled = F.xxhash64("_id", "band")
-    leaders = banded.groupBy("band", "code").agg(F.min("_id").alias("first"), F.min_by("_id", shuffled).alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = stored(banded.join(leaders, ["band", "code"]), "buckets")
-    pair = lambda other: F.struct(F.least("_id", other).alias("a"), F.greatest("_id", other).alias("b"))
-    tried = buckets.select(F.explode(F.array(pair("first"), pair("other"))).alias("p")).select("p.*").where("a != b").distinct()
-    tried = _plausible(stored(tried, "pairs"), reps, percent)
-    links = stored(_verified(tried, docs, shingle, percent), "links")
+    reps = stored(chosen.select("_id", "n_shingles", "slots"), "representatives")
+
+    banded = rows.join(reps.select("_id"), "_id", "left_semi").select("_id", F.explode("bands").alias("code"))
+    leaders = banded.groupBy("code").agg(F.min("_id").alias("leader"), F.max("_id").alias("last")).where("leader < last").drop("last")
+    buckets = stored(banded.join(leaders, "code"), "buckets")
+    tried = stored(buckets.where("_id != leader").select(F.col("leader").alias("a"), F.col("_id").alias("b")).distinct(), "pairs")
+    slots = lambda k: reps.select(F.col("_id").alias(k), F.col("slots").alias(f"slots_{k}"))
+    likely = lambda pairs: stored(pairs.join(slots("b"), "b").join(slots("a"), "a").where(_plausible("slots_a", "slots_b", percent)).select("a", "b"), "pairs")
+    links = stored(_verified(likely(tried), docs, shingle, percent), "links")
     groups = components(links)
 
-    # Buckets that hold more than one group: what is outside the main one meets every member.
-    placed = buckets.select("band", "code", "_id").join(groups, F.col("_id") == F.col("node"), "left").select("band", "code", "_id", F.coalesce("component", "_id").alias("component"))
-    sizes = placed.groupBy("band", "code", "component").agg(F.count("*").alias("n"))
-    mains = sizes.groupBy("band", "code").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    split = stored(placed.join(mains, ["band", "code"]).join(reps.select("_id", "n_shingles"), "_id"), "split-buckets")
-    out = split.where("component != main").select("band", "code", F.col("_id").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"))
-    close = (F.col("component") != F.col("cx")) & (100 * F.least("nx", "n_shingles") >= percent * F.greatest("nx", "n_shingles"))
-    rest = out.join(split.drop("main"), ["band", "code"]).where(close).select(F.least("_id", "x").alias("a"), F.greatest("_id", "x").alias("b")).distinct()
-    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
-    rest = _plausible(rest, reps, percent)
-    more = stored(_verified(rest, docs, shingle, percent), "links")
+    # Where a bucket still holds several groups, members also meet the first and the next ones in a random order.
+    placed = buckets.select("code", "_id").join(groups, F.col("_id") == F.col("node"), "left").select("code", "_id", F.coalesce("component", "_id").alias("component"))
+    mixed = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("code")
+    order = Window.partitionBy("code").orderBy(F.xxhash64("_id", "code"), "_id")
+    member_of = F.struct("_id", "component")
+    others = F.array(F.first(member_of).over(order), *[F.lead(member_of, k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    met = placed.join(mixed, "code").select("_id", "component", others.alias("others"))
+    met = met.select("_id", F.explode(F.filter("others", lambda x: x["component"] != F.col("component"))["_id"]).alias("x"))
+    met = met.select(F.least("_id", "x").alias("a"), F.greatest("_id", "x").alias("b")).distinct()
+    rest = stored(met.join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = stored(_verified(likely(rest), docs, shingle, percent), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
     found = member.join(groups, F.col("rep") == F.col("node"), "left")
@@ -150,18 +168,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     return found.select(F.col("_id").alias(key), "n_shingles", component.alias("component_id"), (F.col("_id") == component).alias("kept"))
 
 
-def _plausible(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose signatures agree far less than similar sets do.
-
-    The bound lies six standard deviations below the expected agreement.
-    """
-    share = percent / 100
-    least = SLOTS * (share - 6 * (share * (1 - share) / SLOTS) ** 0.5)
-    left, right = (reps.select(F.col("_id").alias(k), F.col("slots").alias(f"slots_{k}")) for k in "ab")
-    agreement: Column = F.arrow_udf(_agreement, "int")("slots_a", "slots_b")
-    return stored(pairs.join(right, "b").join(left, "a").where(agreement >= least).select("a", "b"), "pairs")
-
-
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents over shingles of four words."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle=4)

@@ -46,8 +46,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and text offsets of stretches of a binary array; NULL counts as empty."""
+def pieces(texts: pa.Array, most: int = 60_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and text offsets of stretches of a binary array, of at most so many texts; NULL counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -61,7 +61,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), first + 60_000, len(texts))
+        last = min(max(last, first + 1), first + most, len(texts))
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
@@ -137,9 +137,9 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def by_piece(texts: pa.Array, measure: Callable[[np.ndarray, np.ndarray], list[np.ndarray | pa.Array]], names: list[str], types: list[pa.DataType]) -> pa.Array:
+def by_piece(texts: pa.Array, measure: Callable[[np.ndarray, np.ndarray], list[np.ndarray | pa.Array]], names: list[str], types: list[pa.DataType], most: int = 60_000) -> pa.Array:
     """A struct array of what `measure` returns for each stretch of the texts."""
-    parts = [[pa.array(v, t) if not isinstance(v, pa.Array) else v for v, t in zip(measure(*piece), types, strict=True)] for piece in pieces(texts)]
+    parts = [[pa.array(v, t) if not isinstance(v, pa.Array) else v for v, t in zip(measure(*piece), types, strict=True)] for piece in pieces(texts, most)]
     columns = [pa.concat_arrays([p[k] for p in parts]) if parts else pa.array([], t) for k, t in enumerate(types)]
     return pa.StructArray.from_arrays(columns, names=names)
 
