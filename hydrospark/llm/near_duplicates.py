@@ -76,7 +76,7 @@ def _sketches(shingle: int, texts: pa.Array) -> pa.Array:
             words.lists(slots.view(np.int64).ravel(), np.full(owners, BYTES // 8), pa.int64()),
         ]
 
-    return words.by_piece(texts, measure, ["n_shingles", "set_1", "set_2", "bands", "slots"], [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())], most=4000)
+    return words.by_piece(texts, measure, ["n_shingles", "set_1", "set_2", "bands", "slots"], [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())], most=2000)
 
 
 def _sets(shingle: int, texts: pa.Array) -> pa.Array:

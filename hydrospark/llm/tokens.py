@@ -28,7 +28,7 @@ from hydrospark.session import output_path
 END_ID = 2
 #: Letters followed by punctuation, which the vocabulary never joins to one piece.
 _TRAILED = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([,.;:!?*%$&#\"]+)")
-_GENERATION = 500_000
+_GENERATION = 200_000
 
 
 def vocabulary(name: str = "word_bpe_49k.json") -> str:
@@ -61,12 +61,17 @@ class WordIds(dict):
     def __init__(self, path: str):
         self.library = load(path)
         self.older: dict[bytes, bytes] = {}
+        # Lower-case ASCII letters are one pre-token that nothing normalises; the model alone is faster.
+        self.model = self.library.model
+        self.plain = all([t.id for t in self.model.tokenize(w)] == self.library.encode(w, add_special_tokens=False).ids for w in ("a", "thing", "zyxwvut"))
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
             if parts := _TRAILED.fullmatch(word):
                 ids = self[parts[1]] + self[parts[2]]
+            elif self.plain and word.isalpha() and word.islower():  # both of ASCII only for bytes
+                ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
             else:
                 ids = np.array(self.library.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= _GENERATION:
