@@ -28,7 +28,7 @@ from hydrospark.session import output_path
 END_ID = 2
 #: Letters followed by punctuation, which the vocabulary never joins to one piece.
 _TRAILED = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([,.;:!?*%$&#\"]+)")
-_GENERATION = 200_000
+_GENERATION = 100_000
 
 
 def vocabulary(name: str = "word_bpe_49k.json") -> str:

@@ -1,18 +1,21 @@
 """Flat word tables over batches of texts, so that text statistics run in NumPy.
 
 A text column arrives in a task as one Arrow array. `pieces` cuts it into
-stretches of a few megabytes, and `Words` finds and hashes every word of a
+stretches of half a megabyte, and `Words` finds and hashes every word of a
 stretch at once. Memory is bounded by the stretch size or the longest text.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
+#: Bytes hashed together; longer only for a longer span.
+HASH_BYTES = 1 << 17
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 
@@ -23,17 +26,17 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_powers: list[np.ndarray] = [np.ones(1, U64), np.ones(1, U64)]
 
+@functools.cache
+def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64, for HASH_BYTES positions."""
+    return _powers(_BASE, HASH_BYTES), _powers(pow(_BASE, -1, 1 << 64), HASH_BYTES)
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse modulo 2**64."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            factors = np.full(n, base, U64)
-            factors[0] = 1
-            _powers[k] = np.multiply.accumulate(factors)
-    return _powers[0], _powers[1]
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, U64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,11 +70,32 @@ def pieces(texts: pa.Array, most: int = 60_000) -> Iterator[tuple[np.ndarray, np
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal for equal bytes anywhere."""
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, U64)
-    np.cumsum((data.astype(U64) + U64(1)) * powers[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(U64) * U64(0xD6E8FEB86659FD93))
+    """A 64-bit hash of the bytes of each span, equal for equal bytes anywhere.
+
+    Spans must be in order and not overlap. They are hashed in runs of
+    HASH_BYTES, so that a long text needs little more memory than its own.
+    """
+    powers, inverse = _power_tables()
+    code = np.empty(len(start), U64)
+    first = 0
+    while first < len(start):
+        begin = start[first]
+        last = int(np.searchsorted(end, begin + HASH_BYTES - 1, "right"))
+        if last > first:
+            part = data[begin : end[last - 1]]
+            sums = np.zeros(len(part) + 1, U64)
+            np.cumsum((part.astype(U64) + U64(1)) * powers[: len(part)], out=sums[1:])
+            code[first:last] = (sums[end[first:last] - begin] - sums[start[first:last] - begin]) * inverse[start[first:last] - begin]
+        else:  # one span longer than the tables
+            last = first + 1
+            total, power = 0, 1
+            for at in range(int(begin), int(end[first]), HASH_BYTES):
+                part = data[at : min(at + HASH_BYTES, int(end[first]))]
+                total += int(((part.astype(U64) + U64(1)) * powers[: len(part)]).sum(dtype=U64)) * power
+                power = power * pow(_BASE, HASH_BYTES, 1 << 64) % (1 << 64)
+            code[first] = total % (1 << 64)
+        first = last
+    return mix(code + (end - start).astype(U64) * U64(0xD6E8FEB86659FD93))
 
 
 class Words:
