@@ -24,7 +24,7 @@ BANDS, ROWS = 64, 8
 #: Slots kept as one byte each, eight to a long, to estimate a similarity before reading full sets.
 BYTES = 128
 NEIGHBOURS = 4
-FILTER_SIZE = 1 << 22
+FILTER_SIZE = 1 << 21
 U64 = np.uint64
 
 
@@ -106,19 +106,17 @@ def _plausible(a: str, b: str, percent: int) -> Column:
 def _near(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of docs whose key may be wanted, so that few other texts are shuffled to the join that decides.
 
-    A table of FILTER_SIZE flags by the key's hash, whatever the size of the corpus.
+    The keys' hashes modulo FILTER_SIZE go to every task: at most so many numbers, whatever the size of the corpus.
     """
-    flag = lambda: F.pmod(F.xxhash64("_id"), F.lit(FILTER_SIZE)).cast("int")
-    flags = np.zeros(FILTER_SIZE, bool)
-    flags[wanted.select(flag().alias("flag")).distinct().toArrow().column(0).to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(flags)
-    return docs.where(F.arrow_udf(lambda x: pa.array(shared.value[x.to_numpy(zero_copy_only=False)]), "boolean")(flag()))
+    flag = F.pmod(F.xxhash64("_id"), F.lit(FILTER_SIZE)).alias("_flag")
+    flags = wanted.select(flag).distinct()
+    return docs.select("*", flag).join(F.broadcast(flags), "_flag", "left_semi").drop("_flag")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     sets = F.arrow_udf(lambda texts: _sets(shingle, texts), "codes array<long>")
-    wanted = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
+    wanted = stored(pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct(), "candidates")
     full = _near(docs, wanted).join(wanted, "_id", "left_semi").select("_id", sets(F.col("_text")).codes.alias("codes"))
     full = stored(full, "shingle-sets")
     left, right = (full.select(F.col("_id").alias(k), F.col("codes").alias(f"codes_{k}")) for k in "ab")
