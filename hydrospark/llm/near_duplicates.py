@@ -24,6 +24,8 @@ BANDS, ROWS = 64, 8
 #: Slots kept as one byte each, eight to a long, to estimate a similarity before reading full sets.
 BYTES = 128
 NEIGHBOURS = 4
+#: Shingles in more of the compared texts than this count as common ones.
+COMMON = 50
 FILTER_SIZE = 1 << 21
 U64 = np.uint64
 
@@ -113,12 +115,16 @@ def _near(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("*", flag).join(F.broadcast(flags), "_flag", "left_semi").drop("_flag")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _shingle_sets(wanted: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """The full shingle sets (codes) of the texts whose _id is wanted."""
     sets = F.arrow_udf(lambda texts: _sets(shingle, texts), "codes array<long>")
-    wanted = stored(pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct(), "candidates")
+    wanted = stored(wanted.distinct(), "candidates")
     full = _near(docs, wanted).join(wanted, "_id", "left_semi").select("_id", sets(F.col("_text")).codes.alias("codes"))
-    full = stored(full, "shingle-sets")
+    return stored(full, "shingle-sets")
+
+
+def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     left, right = (full.select(F.col("_id").alias(k), F.col("codes").alias(f"codes_{k}")) for k in "ab")
     both = pairs.join(right, "b").join(left, "a")
     common = F.size(F.array_intersect("codes_a", "codes_b"))
@@ -126,6 +132,66 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
+def _placed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of all buckets with their component so far."""
+    return buckets.select("code", "_id").join(groups, F.col("_id") == F.col("node"), "left").select("code", "_id", F.coalesce("component", "_id").alias("component"))
+
+
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """Members of buckets too large for their neighbours to be everyone, where several groups remain.
+
+    main: whether a member belongs to the largest group of its bucket.
+    """
+    parts = placed.groupBy("code", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("code").agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("largest"))
+    mixed = mixed.where((F.col("parts") > 1) & (F.col("n") > NEIGHBOURS + 2)).select("code", "largest")
+    return placed.join(mixed, "code").select("code", "_id", "component", (F.col("component") == F.col("largest")).alias("main"))
+
+
+def _decisive(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that settle which groups of the buckets belong together.
+
+    Similar texts that share a rare shingle share one among their first ones,
+    rarest first, and meet there. Others share common shingles only. Of two such
+    texts, let x have fewer rare shingles, and let y have the fewest of all texts
+    with the same common shingles as x: then y is similar to both. So it is
+    enough that every member meets each such y of its bucket.
+    """
+    shingles = stored(full.select("_id", F.explode("codes").alias("shingle")).distinct(), "shingles")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Sets that differ in d shingles differ in at most d of these bits: whether an even or odd number of shingles falls on each.
+    odd = [F.coalesce(F.bit_xor(F.expr(f"IF(shingle & 7 = {k}, shiftleft(1L, CAST(shiftrightunsigned(shingle, 3) & 63 AS INT)), 0L)")), F.lit(0)) for k in range(8)]
+    common, hashed = F.col("texts") > COMMON, lambda seed: F.bit_xor(F.when(F.col("texts") > COMMON, F.xxhash64("shingle", F.lit(seed))))
+    made = shingles.join(shared, "shingle", "left").groupBy("_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(common).alias("common"),
+        F.count_if(F.col("texts").isNull()).alias("single"),
+        hashed(1).alias("common_1"),
+        hashed(2).alias("common_2"),
+        F.array_sort(F.collect_list(F.when(~common, F.struct("texts", "shingle")))).alias("rare"),
+        F.struct(*[bits.alias(f"b{k}") for k, bits in enumerate(odd)]).alias("odd"),
+    )
+    made = stored(made.join(members.select("_id", "component").distinct(), "_id"), "shingle-counts")
+
+    first = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1 - F.col("single").cast("int")
+    rare = made.where(first > 0).select("_id", "component", "n", F.explode(F.slice("rare", F.lit(1), first)["shingle"]).alias("shingle"))
+    left, right = (rare.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("_id", "component", "n")]) for k in "ab")
+    alike = (F.col("_id_a") < F.col("_id_b")) & (F.col("component_a") != F.col("component_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    by_rare = left.join(right, "shingle").where(alike).select(F.col("_id_a").alias("a"), F.col("_id_b").alias("b"))
+
+    counted = members.join(made.select("_id", "common", (F.col("n") - F.col("common")).alias("own"), "common_1", "common_2", "odd"), "_id")
+    light = counted.where(2 * percent * F.col("own") <= (100 - percent) * F.col("common"))
+    fewest = light.groupBy("code", "common_1", "common_2").agg(F.min(F.struct("own", "_id", "component", "common", "main", "odd")).alias("y"))
+    # Members of the largest group need not meet each other.
+    sides = F.when(F.col("y.main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    fewest = fewest.select("code", "y", F.explode(sides).alias("main"))
+    fits = percent * (F.col("own") + F.col("y.own")) <= (100 - percent) * F.least("common", "y.common")
+    differ = sum((F.bit_count(F.col(f"odd.b{k}").bitwiseXOR(F.col(f"y.odd.b{k}"))) for k in range(8)), F.lit(0))
+    fits &= (100 + percent) * differ <= (100 - percent) * (F.col("own") + F.col("common") + F.col("y.own") + F.col("y.common"))
+    by_common = counted.join(fewest, ["code", "main"]).where((F.col("component") != F.col("y.component")) & fits)
+    return by_rare.union(by_common.select(F.least("_id", "y._id"), F.greatest("_id", "y._id"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of percent/100 or more.
 
@@ -139,9 +205,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     Copies are reduced to one representative before banding. In each band's
     bucket, members are compared with a leader and, where several groups remain,
     with another random one and NEIGHBOURS random members on either side. Small
-    buckets are so compared in full. In a large one a link is found through any of
-    the dozens of members met in all shared bands; a text could only be missed if
-    it resembles very few of a large group.
+    buckets are so compared in full. Where a large one still holds several groups,
+    its members are joined on their shingles, so that groups with any similar
+    texts between them are found to be one.
     """
     docs = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).cast("binary").alias("_text"))
     sketch = F.arrow_udf(lambda texts: _sketches(shingle, texts), "n_shingles long, set_1 long, set_2 long, bands array<long>, slots array<long>")
@@ -158,11 +224,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     tried = stored(buckets.where("_id != leader").select(F.col("leader").alias("a"), F.col("_id").alias("b")).distinct(), "pairs")
     slots = lambda k: reps.select(F.col("_id").alias(k), F.col("slots").alias(f"slots_{k}"))
     likely = lambda pairs: stored(pairs.join(slots("b"), "b").join(slots("a"), "a").where(_plausible("slots_a", "slots_b", percent)).select("a", "b"), "pairs")
-    links = stored(_verified(likely(tried), docs, shingle, percent), "links")
+    ends = lambda pairs: pairs.select(F.col("a").alias("_id")).union(pairs.select("b"))
+    verified = lambda pairs: stored(_verified(pairs, _shingle_sets(ends(pairs), docs, shingle), percent), "links")
+    links = verified(likely(tried))
     groups = components(links)
 
     # Where a bucket still holds several groups, members also meet the first and the next ones in a random order.
-    placed = buckets.select("code", "_id").join(groups, F.col("_id") == F.col("node"), "left").select("code", "_id", F.coalesce("component", "_id").alias("component"))
+    placed = _placed(buckets, groups)
     mixed = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("code")
     order = Window.partitionBy("code").orderBy(F.xxhash64("_id", "code"), "_id")
     member_of = F.struct("_id", "component")
@@ -171,9 +239,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     met = met.select("_id", F.explode(F.filter("others", lambda x: x["component"] != F.col("component"))["_id"]).alias("x"))
     met = met.select(F.least("_id", "x").alias("a"), F.greatest("_id", "x").alias("b")).distinct()
     rest = stored(met.join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = stored(_verified(likely(rest), docs, shingle, percent), "links")
+    more = verified(likely(rest))
     if not more.isEmpty():
-        groups = components(links.union(more))
+        links = links.union(more)
+        groups = components(links)
+
+    unsettled = stored(_unsettled(_placed(buckets, groups)), "unsettled")
+    if not unsettled.isEmpty():
+        full = _shingle_sets(unsettled.select("_id"), docs, shingle)
+        last = stored(_verified(likely(_decisive(unsettled, full, percent)), full, percent), "links")
+        if not last.isEmpty():
+            groups = components(links.union(last))
     found = member.join(groups, F.col("rep") == F.col("node"), "left")
     component = F.coalesce("component", "rep", "_id")
     return found.select(F.col("_id").alias(key), "n_shingles", component.alias("component_id"), (F.col("_id") == component).alias("kept"))

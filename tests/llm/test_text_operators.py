@@ -74,6 +74,19 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == [(k, len(s), g, k == g) for k, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_texts_that_resemble_only_one_of_a_large_group_are_linked(spark):
+    # Made-up texts: each adds a sixth of its own to a bare one. Of a second such group the bare one is missing, but two pairs share more.
+    bare = [f"w{k}" for k in range(100)]
+    own = lambda k, n: [f"x{k}-{j}" for j in range(n)]
+    texts = [bare + own(k, 20) for k in range(1500)]
+    apart = [[f"v{j}" for j in range(100)] + own(f"y{k}", 20) for k in range(300)]
+    apart += [apart[7][:-6] + own("z", 6), apart[200][:-6] + own("zz", 6)]
+    rows = [(k, " ".join(t)) for k, t in enumerate([*texts, *apart, bare])]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4).collect()}
+    expected = {k: 0 if k < 1500 else k for k in range(1800)} | {1800: 1507, 1801: 1700, 1802: 0}
+    assert found == expected
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(9, k) for k in range(10, 40)]
     random.Random(2).shuffle(links)
