@@ -4,7 +4,9 @@ Windows of words are embedded by a random walk that copies the current word
 and moves on or stays as a random bit of the word says (the CGK embedding).
 Two windows at a small edit distance fall into step again after each edit, so
 their outputs agree at most steps. Hash tables over a few sampled steps propose
-places, and an exact edit distance decides.
+places, and an exact edit distance decides. Short items have too few steps for
+that: they are cut into one part more than they may have edits, and looked for
+wherever one of the parts occurs.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from hydrospark.llm import words
 
 #: Share of an item's words that may differ.
 MAX_EDITS = 0.2
-#: Items with fewer words are too common to prove anything.
+#: Items with fewer words must occur as they are.
 MIN_WORDS = 11
+#: Items of up to so many words are also found by their parts, which misses none.
+PARTS_WORDS = 10
 #: Items searched for in one pass over the documents.
 BLOCK_ITEMS = 5_000
 #: Documents are looked at from every fourth word; items are entered at as many shifts.
@@ -95,15 +99,42 @@ def edit_distance_within(item: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
+def _allowed(n: int) -> int:
+    """Edits that an item of n words may have."""
+    return int(MAX_EDITS * n) if n >= MIN_WORDS else 0
+
+
+def _run_codes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of `size` words."""
+    n = max(0, len(codes) - size + 1)
+    out = np.zeros(n, U64)
+    for k in range(size):
+        out = out * U64(0x9E3779B97F4A7C15) + codes[k : k + n]
+    return out
+
+
+def _around(codes: np.ndarray) -> np.ndarray:
+    """For the 32 and the 64 words from each place on, which of 64 bits their hashes set."""
+    bits = np.append(U64(1) << (codes & U64(63)), np.zeros(64, U64))
+    rows = []
+    for size in (1, 2, 4, 8, 16, 32):
+        bits[:-size] |= bits[size:].copy()
+        if size >= 16:
+            rows.append(bits.copy())
+    return np.stack(rows)
+
+
 class ItemIndex:
     """Hash tables of the items of one block; its size is bounded by the block."""
 
     def __init__(self, ids: list[int], texts: pa.Array):
         self.ids, self.items, keys, values = ids, [], [], []
+        parts: dict[int, list[tuple[int, int, int]]] = {}
         for data, offsets in words.pieces(_lower(texts)):
             table = words.Words(data, offsets, _SEPARATORS)
             for first, last in zip(table.first[:-1], table.first[1:], strict=True):
                 self.items.append(table.hash[first:last].tolist())
+                self._add_parts(parts, len(self.items) - 1)
                 if last - first < MIN_WORDS:
                     continue
                 places = np.arange(first, last)
@@ -113,6 +144,14 @@ class ItemIndex:
                     keys.append(code[wanted])
                     values.append(np.stack([np.full(wanted.sum(), len(self.items) - 1), places[wanted] - first], 1))
         self.distinct = [set(x) for x in self.items]
+        self.allowed = np.array([_allowed(len(x)) for x in self.items], np.int64)
+        self.wide = np.array([len(x) + 2 * _allowed(len(x)) > 32 for x in self.items], np.int64)
+        self.bits = np.array([sum({1 << (w & 63) for w in x}) for x in self.items], U64)
+        self.parts = {}
+        for size, rows in parts.items():
+            codes = np.array([x[0] for x in rows], U64)
+            order = np.argsort(codes, kind="stable")
+            self.parts[size] = codes[order], np.array([x[1:] for x in rows], np.int64)[order]
         keys = np.concatenate(keys) if keys else np.zeros(0, U64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -121,13 +160,42 @@ class ItemIndex:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[(self.keys & U64((1 << 22) - 1)).astype(np.int64)] = True
 
+    def _add_parts(self, parts: dict[int, list[tuple[int, int, int]]], item: int) -> None:
+        """Enter an item's parts: one more than it may have edits, so that one of them stays whole."""
+        codes = self.items[item]
+        if not 0 < len(codes) <= PARTS_WORDS:
+            return
+        n = _allowed(len(codes)) + 1
+        for k in range(n):
+            first, last = k * len(codes) // n, (k + 1) * len(codes) // n
+            run = np.array(codes[first:last], U64)
+            parts.setdefault(last - first, []).append((int(_run_codes(run, last - first)[0]), item, first))
+
+    def _by_parts(self, table: words.Words) -> set[tuple[int, int, int]]:
+        """Text, item and start wherever a part of an item occurs among enough of its other words."""
+        tried: set[tuple[int, int, int]] = set()
+        around = _around(table.hash)
+        for size, (keys, values) in self.parts.items():
+            codes = _run_codes(table.hash, size)
+            low = np.searchsorted(keys, codes)
+            at = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == codes)
+            low, counts = low[at], np.searchsorted(keys, codes[at], "right") - low[at]
+            entry = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+            at, (item, shift) = np.repeat(at, counts), values[entry].T
+            begin = at - shift
+            seen = around[self.wide[item], np.maximum(begin - self.allowed[item], 0)]
+            near = np.bitwise_count(self.bits[item] & ~seen) <= self.allowed[item]  # each absent word takes an edit
+            near &= table.text[at] == table.text[at + size - 1]
+            tried.update(zip(table.text[at[near]].tolist(), item[near].tolist(), (begin[near] // STRIDE * STRIDE).tolist(), strict=True))
+        return tried
+
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """For each text, its items with the fewest edits found, their word position and passage."""
         found: dict[tuple[int, int], tuple[int, int]] = {}
         table = words.Words(data, offsets, _SEPARATORS)
         place = np.arange(len(table.hash)) - table.first[table.text]
         start = np.flatnonzero(place % STRIDE == 0)
-        tried: set[tuple[int, int, int]] = set()
+        tried = self._by_parts(table)
         for _, code, _ in embed(table.hash, start, start):
             met = np.flatnonzero(self.seen[(code & U64((1 << 22) - 1)).astype(np.int64)])
             low, high = (np.searchsorted(self.keys, code[met], side) for side in ("left", "right"))
@@ -137,7 +205,7 @@ class ItemIndex:
                     tried.add((int(table.text[at]), item, (at - shift) // STRIDE * STRIDE))
         for text, item, begin in tried:
             codes = self.items[item]
-            allowed = int(MAX_EDITS * len(codes))
+            allowed = _allowed(len(codes))
             low = max(int(table.first[text]), begin - allowed)
             high = min(int(table.first[text + 1]), begin + STRIDE + len(codes) + allowed)
             near = table.hash[low:high].tolist()
@@ -185,7 +253,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Da
 
     Words are runs of letters and digits in lower case. Returns the key, item_id,
     edits, item_words, word (where the passage starts) and passage. Documents
-    without a match, NULL texts and items under eleven words don't appear;
+    without a match and NULL texts don't appear; items under eleven words only
+    where they occur without edits;
     repeated rows of either table appear as often as they occur.
     """
     found = None

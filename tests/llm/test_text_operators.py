@@ -139,9 +139,22 @@ def test_edited_benchmark_items_are_found(spark):
     docs = [(1, f"{around} {' '.join(edited).upper()}! {around}"), (2, around), (3, None), (4, " ".join(item[:15])), (5, "")]
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "word1 word2")], "item_id long, text string")
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
-    assert [(m.doc_id, m.item_id, m.edits) for m in found] == [(1, 7, 2)]
+    assert [(m.doc_id, m.item_id, m.edits) for m in sorted(found)] == [(1, 7, 2), (1, 9, 0), (2, 9, 0)]
     kept = decontamination.without_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
-    assert {d.doc_id for d in kept.collect()} == {2, 3, 4, 5}
+    assert {d.doc_id for d in kept.collect()} == {3, 4, 5}
+
+
+def _found_items(items, texts):
+    index = decontamination.ItemIndex(list(range(len(items))), pa.array([" ".join(x) for x in items]))
+    data = pa.array([" ".join(x) for x in texts]).cast(pa.large_binary())
+    return [{m["item"]: m["edits"] for m in found} for piece in decontamination.words.pieces(data) for found in index.matches(*piece)]
+
+
+def test_short_benchmark_items_are_found_only_as_they_are():
+    items = [[f"i{n}w{k}" for k in range(n)] for n in range(1, 11)]
+    whole = [["before", *x, "after"] for x in items]
+    edited = [["before", *x[:-1], "other"] for x in items]
+    assert _found_items(items, whole + edited) == [{k: 0} for k in range(10)] + [{}] * 10
 
 
 def test_word_edit_distance_equals_the_plain_table():
