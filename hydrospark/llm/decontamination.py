@@ -27,7 +27,7 @@ MAX_EDITS = 0.2
 #: Items with fewer words must occur as they are.
 MIN_WORDS = 11
 #: Items of up to so many words are also found by their parts, which misses none.
-PARTS_WORDS = 10
+PARTS_WORDS = 44
 #: Items searched for in one pass over the documents.
 BLOCK_ITEMS = 5_000
 #: Documents are looked at from every fourth word; items are entered at as many shifts.

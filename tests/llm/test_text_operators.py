@@ -157,6 +157,19 @@ def test_short_benchmark_items_are_found_only_as_they_are():
     assert _found_items(items, whole + edited) == [{k: 0} for k in range(10)] + [{}] * 10
 
 
+def test_items_with_all_allowed_edits_are_found_at_every_length():
+    r = random.Random(8)
+    for n in (11, 15, 20, 24, 25, 30, 44):
+        items = [[f"w{r.randrange(10**6)}" for _ in range(n)] for _ in range(200)]
+        texts = []
+        for x in items:
+            copy = list(x)
+            for k in sorted(r.sample(range(n), n // 5), reverse=True):
+                copy[k : k + 1] = r.choice([[], ["new"], [copy[k], "new"]])
+            texts.append(["around"] * r.randrange(40) + copy + ["around"] * 40)
+        assert all(k in found for k, found in enumerate(_found_items(items, texts))), n
+
+
 def test_word_edit_distance_equals_the_plain_table():
     r = random.Random(4)
     for _ in range(300):
