@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 
 import numpy as np
@@ -41,7 +41,10 @@ _UNSEEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*["']?true|d
 
 @dataclass(slots=True)
 class Block:
-    """text; container: number of the element around it; place: 1 in content, -1 in something else, 0 unknown; linked: characters in links."""
+    """text; container: number of the element around it; place: 1 in content, -1 in something else, 0 unknown; linked: characters in links.
+
+    A place of -2 or less is something else by the names of one or more outer elements only.
+    """
 
     text: str
     container: int
@@ -51,11 +54,20 @@ class Block:
 
 
 def _placed(tag: str, attributes: str, above: int) -> int:
-    """Where an element puts its blocks; what is set aside stays so."""
+    """Where an element puts its blocks.
+
+    What is set aside stays so, but names outside the content may describe a
+    whole page (has-sidebar): main and article elements inside them count.
+    """
     names = " ".join(_NAMED.findall(attributes)) if "=" in attributes else ""
-    if above < 0 or tag in _OTHER_TAGS or (tag == "header" and above <= 0) or (names and tag not in ("body", "html", *_CONTENT_TAGS) and _OTHER_NAMES.search(names)):
+    other = bool(names and tag not in ("body", "html") and _OTHER_NAMES.search(names))
+    if above == -1 or tag in _OTHER_TAGS or (tag == "header" and above <= 0):
         return -1
-    return 1 if tag in _CONTENT_TAGS or (names and _CONTENT_NAMES.search(names)) else above
+    if tag in _CONTENT_TAGS:
+        return above if above < 0 and other else 1
+    if other:
+        return -1 if above > 0 else min(above, -1) - 1
+    return 1 if above >= 0 and names and _CONTENT_NAMES.search(names) else above
 
 
 def blocks(page: str) -> list[Block]:
@@ -171,7 +183,7 @@ def label(found: list[Block], weights: list[float]) -> list[bool]:
     last: dict[int, int] = {}
     for k, block in enumerate(found):
         looks = sum(w * t for w, t in zip(weights, traits(block), strict=True))
-        cost = 6.0 * block.place + max(-3.0, min(3.0, looks))
+        cost = 6.0 * max(block.place, -1) + max(-3.0, min(3.0, looks))
         before = found[k - 1] if k else None
         together = before is not None and before.container == block.container
         if together and (supply[-1] > 0) == (cost > 0):
@@ -190,9 +202,16 @@ def label(found: list[Block], weights: list[float]) -> list[bool]:
 
 
 def main_text(page: str | None, weights: list[float]) -> str:
-    """The content blocks of a page, joined by one space."""
+    """The content blocks of a page, joined by one space.
+
+    If names set everything aside, those around the most of it say nothing, and
+    the text decides.
+    """
     found = blocks(page) if page else []
-    return " ".join(b.text for b, keep in zip(found, label(found, weights), strict=True) if keep) if found else ""
+    kept = label(found, weights) if found else []
+    if not any(kept) and (outer := max((b.place for b in found if b.place < -1), default=0)):
+        kept = label([replace(b, place=0) if b.place == outer else b for b in found], weights)
+    return " ".join(b.text for b, keep in zip(found, kept, strict=True) if keep)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

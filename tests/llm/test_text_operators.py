@@ -224,5 +224,11 @@ def test_page_text_without_what_surrounds_it(spark, small_dir):
     <section id="comments"><p>Great article, I liked it a lot.</p></section><form><p>Your name</p></form><footer>© X</footer><!-- <p>no</p> --><script>"</p><p>no"</script></body></html>"""
     weights = main_text.learn(spark.read.parquet(f"{small_dir}/pages.parquet"))
     assert main_text.main_text(page, weights) == "A & B First bolder words here. Second part, long enough to be text. Third part."
+    article = "<p>The first part of a long article, with enough words to be read.</p><p>A second part follows it and ends here.</p>"
+    plain = " ".join(re.sub("<[^>]*>", " ", article).split())
+    for name in ("layout has-sidebar", "no-sidebar", "fixed-header"):
+        for inner in ("main", "article", "div"):
+            wrapped = f'<body><div class="{name}"><{inner}>{article}</{inner}><div class="sidebar"><p>Latest news of all kinds.</p></div></div><footer>© X</footer></body>'
+            assert main_text.main_text(wrapped, weights) == plain
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "<div>" * 3000)], "page_id long, html string")
     assert [(r.page_id, r.text, r.n_chars) for r in main_text.extract(pages, weights).collect() if r.page_id != 3] == [(1, "", 0), (2, "", 0), (4, "", 0)]
