@@ -381,15 +381,16 @@ def band_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def well_hydrograph_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hydrograph layers written as one folder per well and read back."""
+    """Hydrograph layers written as one folder per well and read back; no rows for a network without wells."""
     net = _net(spark, data_dir)
-    ws = net.weekly_series if net.staged is not None else write_table(net.weekly_series, output_path(spark, "weekly-series"))
-    chart = net.hydrograph(ws)
-    path = output_path(spark, "hydrographs")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chart.repartition(parts, "chart_id").write.mode("errorifexists").partitionBy("chart_id").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*chart_ops.CHART_COLUMNS)
+    weekly_series = write_table(net.weekly_series, output_path(spark, "weekly-series"))
+    return write_hydrographs(net.hydrograph(weekly_series), output_path(spark, "hydrographs"))
+
+
+def write_hydrographs(chart: DataFrame, path: str) -> DataFrame:
+    """Write chart rows as one folder per well, each by one task, and return the stored rows."""
+    parts = int(chart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_table(chart.select(*chart_ops.CHART_COLUMNS).repartition(parts, "chart_id"), path, partition_by=["chart_id"])
 
 
 def hydrograph_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
