@@ -130,7 +130,7 @@ def seen_twice(texts: DataFrame, min_length: int = MIN_LENGTH, size: int = FILTE
 
 
 def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Lines to drop: _id, _code (of the text) and lines, their numbers from 0.
+    """Lines to drop: _id, _code (of the text) and _lines, their numbers from 0.
 
     docs: _id long, _code long and _text binary.
     """
@@ -165,7 +165,7 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents:
     marked = found.drop("new").join(F.broadcast(hot), "key", "left")
     rest = marked.where("hot IS NULL").join(repeats.where(F.col("documents") <= often).select("key", "keeper"), "key")
     both = marked.where("hot IS NOT NULL").withColumn("keeper", F.col("hot")).unionByName(rest)
-    return both.where("_id <> keeper").groupBy("_id", "_code").agg(F.collect_set("line").alias("lines"))
+    return both.where("_id <> keeper").groupBy("_id", "_code").agg(F.collect_set("line").alias("_lines"))
 
 
 def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -195,8 +195,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docum
     dropped = repeated_lines(own.select("_id", "_code", "_text"), min_length, min_documents, filter_bits)
     joined = own.join(dropped, ["_id", "_code"], "left")
     breaks = F.octet_length("_text") - F.octet_length(F.translate(F.col("_text").cast("string"), "\n", ""))
-    made = joined.withColumn(text, F.arrow_udf(_without, "binary")("_text", "lines").cast("string"))
-    made = made.withColumn("n_lines", (breaks + 1).cast("long")).withColumn("n_dropped", F.coalesce(F.size("lines"), F.lit(0)).cast("long"))
+    made = joined.withColumn(text, F.arrow_udf(_without, "binary")("_text", "_lines").cast("string"))
+    made = made.withColumn("n_lines", (breaks + 1).cast("long")).withColumn("n_dropped", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
     return made.select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
 
 

@@ -47,7 +47,7 @@ def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     sizes = np.diff(vectors.offsets.to_numpy())
     values = vectors.flatten().to_numpy(zero_copy_only=False)
     if (sizes == width).all():
-        return values.reshape(-1, width)
+        return values.reshape(len(vectors), width)
     filled = np.zeros((len(vectors), width), np.int64)
     filled[np.arange(width) < sizes[:, None]] = values
     return filled
@@ -263,7 +263,7 @@ class Whitening:
 
     def deviations(self, x: np.ndarray) -> np.ndarray:
         """n * x - S, exactly."""
-        if len(x) and max(int(x.max()), -int(x.min())) * self.n + max(map(abs, self.sums), default=0) >= 1 << 62:
+        if x.size and max(int(x.max()), -int(x.min())) * self.n + max(map(abs, self.sums), default=0) >= 1 << 62:
             return x.astype(object) * self.n - self.sums
         return x * self.n - self.sums.astype(np.int64)
 
