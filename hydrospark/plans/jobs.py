@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydrospark.operators import charts as chart_ops
-from hydrospark.operators import cleaning, correlate, describe, merge, resample, seasons, sheets, weekly
+from hydrospark.operators import backwater, banks, cleaning, correlate, describe, history, merge, neighbours, outliers, regression, resample, seasons, sheets, shifts, volumes, weekly
 from hydrospark.plans.network import Network
 from hydrospark.session import output_path
 from hydrospark.sources import catalog, ingest
@@ -413,3 +413,56 @@ def pumping_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line trend of each well's monthly mean level, in level units per year, with its test."""
     return correlate.level_trend(_net(spark, data_dir).monthly_well_mean)
+
+
+def well_forcing_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint regression of each well's monthly level on its site's four forcing series."""
+    net = _net(spark, data_dir).store_rows()
+    return regression.forcing_regression(net.monthly_well_mean, net.forcing)
+
+
+def readings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the period in which it was the current one, written partitioned by kind."""
+    net = _net(spark, data_dir)
+    return write_table(history.readings_history(net.rows, net.tables.exports), output_path(spark, "readings-history"), partition_by=["kind"])
+
+
+def backwater_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which the reservoir stood above each well's groundwater."""
+    net = _net(spark, data_dir).store_rows()
+    return backwater.backwater_periods(backwater.compared_heads(net.stations, net.wells))
+
+
+def level_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well levels and reservoir stages that stand far off their neighbours in time."""
+    net = _net(spark, data_dir).store_rows()
+    return outliers.level_outliers(net.stations, net.wells)
+
+
+def pumped_volume_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pumped volume per site from the pumps' meters."""
+    return volumes.pumped_volume(_net(spark, data_dir).pump_meters)
+
+
+def well_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting shifts of each well's monthly level, apart from the seasons."""
+    return shifts.level_shifts(_net(spark, data_dir).monthly_well_mean)
+
+
+def bank_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of the groundwater level under each river bank per year, with a rank test."""
+    return banks.bank_level_trend(_net(spark, data_dir).monthly_well_mean)
+
+
+def _stored_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_table(_net(spark, data_dir).weekly_series, output_path(spark, "weekly-series"))
+
+
+def well_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly levels with missing ones estimated from the best neighbouring well."""
+    return neighbours.fill_gaps(_stored_weekly_series(spark, data_dir))
+
+
+def similar_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of wells of a site that move alike, also with some weeks' delay."""
+    return neighbours.similar_wells(_stored_weekly_series(spark, data_dir))

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrospark.operators import align, charts, cleaning, correlate, describe, merge, resample, seasons, sheets, trend, weekly
+from hydrospark.operators import align, charts, cleaning, correlate, describe, merge, resample, seasons, sheets, trend, volumes, weekly
 from hydrospark.session import output_path
 from hydrospark.sources.store import write_table
 from hydrospark.sources.tables import Tables, load_tables
@@ -49,12 +49,16 @@ class Network:
         """Header row of every sheet, stored: one small row per sheet, found in one pass over the cells."""
         return self._store("header-rows", sheets.header_rows(self.tables.cells))
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Header cells of every sheet, stored."""
+        return self._store("header-cells", sheets.promote_header(self.tables.cells, self.header_rows))
+
     @cached_property
     def layout(self) -> DataFrame:
         """Layout of every instrument sheet, stored once so each job joins the cells with a table of known size."""
         t = self.tables
-        headers = self._store("header-cells", sheets.promote_header(t.cells, self.header_rows))
-        return self._store("sheet-layout", sheets.sheet_layout(t.exports, t.sheets, self.header_rows, headers))
+        return self._store("sheet-layout", sheets.sheet_layout(t.exports, t.sheets, self.header_rows, self.headers))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -106,6 +110,12 @@ class Network:
         """Current well readings, stored once: statistics, weekly series and correlations all read them."""
         return self._store("well-readings", merge.well_readings_merge(self.clean_wells))
 
+    @cached_property
+    def pump_meters(self) -> DataFrame:
+        """Meter totals of the current pump readings."""
+        rows = sheets.sheet_rows(volumes.meter_layout(self.layout, self.headers), self.tables.cells)
+        return merge.station_readings_merge(cleaning.station_rows(rows))
+
     # Daily and monthly forcing series
 
     @cached_property
