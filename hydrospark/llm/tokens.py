@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -26,9 +27,11 @@ from hydrospark.session import output_path
 
 #: Id appended to every document.
 END_ID = 2
-#: Letters followed by punctuation, which the vocabulary never joins to one piece.
-_TRAILED = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([,.;:!?*%$&#\"]+)")
-_GENERATION = 100_000
+#: Where punctuation follows a letter; the vocabulary never joins the two to one piece.
+_CUT = re.compile(rb"(?<=[a-z])(?=[,.;:!?*%$&#\"])")
+_GENERATION = 150_000
+#: Texts whose unseen words are encoded together.
+TEXTS_TOGETHER = 500
 
 
 def vocabulary(name: str = "word_bpe_49k.json") -> str:
@@ -51,8 +54,8 @@ def load(path: str) -> Tokenizer:
     return library
 
 
-class WordIds(dict):
-    """Ids of each word as little-endian 32-bit integers, encoded when first met.
+class WordIds:
+    """Ids of words as little-endian 32-bit integers; the unseen words of many texts are encoded together.
 
     Holds the words of the last two generations, so that common words stay and
     memory is bounded.
@@ -60,29 +63,57 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         self.library = load(path)
+        self.newer: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.special = [t.encode() for t in special]
+        # A special token between words keeps their ids apart.
+        self.between = special[0] if special else None
+        one = lambda text: self.library.encode(text, add_special_tokens=False).ids
+        self.any_case = one("A Thing OF") == one("a thing of")
         # Lower-case ASCII letters are one pre-token that nothing normalises; the model alone is faster.
         self.model = self.library.model
-        self.plain = all([t.id for t in self.model.tokenize(w)] == self.library.encode(w, add_special_tokens=False).ids for w in ("a", "thing", "zyxwvut"))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            if parts := _TRAILED.fullmatch(word):
-                ids = self[parts[1]] + self[parts[2]]
-            elif self.plain and word.isalpha() and word.islower():  # both of ASCII only for bytes
-                ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
-            else:
-                ids = np.array(self.library.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= _GENERATION:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids of a whole text; bytes.split() cuts at ASCII white space only."""
-        return b"".join(map(self.__getitem__, text.split())) if text else b""
+        self.plain = all([t.id for t in self.model.tokenize(w)] == one(w) for w in ("a", "thing", "zyxwvut"))
+
+    def _words(self, text: bytes | None) -> list[bytes]:
+        """Parts of the text whose ids, one after another, are those of the text."""
+        if not text:
+            return []
+        low = text.lower() if self.any_case else text
+        return text.split() if any(t in low for t in self.special) else _CUT.sub(b" ", low).split()
+
+    def _model_ids(self, words: list[bytes]) -> list[bytes]:
+        tokenize = self.model.tokenize
+        ids = [[t.id for t in tokenize(w.decode())] for w in words]
+        return [struct.pack(f"<{len(x)}I", *x) for x in ids]
+
+    def _library_ids(self, words: list[bytes]) -> list[bytes]:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        if not texts:
+            return []
+        if self.between is None or any(self.between in t for t in texts):
+            return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.array(self.library.encode_batch_fast([self.between.join(texts)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == self.library.token_to_id(self.between)).tolist()
+        raw = ids.tobytes()
+        return [raw[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True)]
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of each whole text."""
+        if len(self.newer) >= _GENERATION:
+            self.older, self.newer = self.newer, {}
+        words = [self._words(t) for t in texts]
+        unseen = set().union(*words) - self.newer.keys()
+        again = unseen & self.older.keys()
+        self.newer.update({w: self.older[w] for w in again})
+        missing = list(unseen - again)
+        for first in range(0, len(missing), 5_000):
+            some = missing[first : first + 5_000]
+            plain = [w for w in some if self.plain and w.isalpha() and w.islower()]  # both of ASCII only for bytes
+            other = list(set(some).difference(plain))
+            self.newer.update(zip(plain, self._model_ids(plain), strict=True))
+            self.newer.update(zip(other, self._library_ids(other), strict=True))
+        return [b"".join(map(self.newer.__getitem__, w)) for w in words]
 
 
 @functools.cache
@@ -105,9 +136,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         table, end, before = word_ids(tokenizer), np.uint32(end_id).tobytes(), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.slice(first, 500)
-                encoded = [table.encode(x) + end for x in rows.column(1).to_pylist()]
+            for first in range(0, len(batch), TEXTS_TOGETHER):
+                rows = batch.slice(first, TEXTS_TOGETHER)
+                encoded = [ids + end for ids in table.encode(rows.column(1).to_pylist())]
                 sizes = np.array([len(x) // 4 for x in encoded], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
                 ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
@@ -132,9 +163,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 def with_starts(rows: DataFrame) -> DataFrame:
     """The rows of token files with start: the tokens of all rows before each."""
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    # One row per partition of the files.
+    # One row per partition of the files, sent to every task so that no token list is shuffled.
     bases = totals.selectExpr("part", "sum(total) OVER (ORDER BY part) - total AS base")
-    return rows.join(bases, "part").withColumn("start", F.col("base") + F.col("offset")).drop("base")
+    return rows.join(F.broadcast(bases), "part").withColumn("start", F.col("base") + F.col("offset")).drop("base")
 
 
 def _checksums(tokens: pa.Array) -> pa.Array:

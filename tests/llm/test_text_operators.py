@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from hydrospark.llm import components, decontamination, language_id, main_text, near_duplicates, packing, personal_data, quality_model, quality_rules, token_counts, tokens
@@ -108,6 +109,27 @@ def test_token_files_and_counts_equal_the_library(spark, odd, small_dir, tmp_pat
         assert {r.doc_id: r.n_tokens for r in counted} == {k: len(v) for k, v in expected.items()}
 
 
+def test_token_files_can_be_read_selectively(spark, tmp_path):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "repeat('some words here, ', 1 + cast(id % 50 AS int)) AS text")
+    tokens.write_tokens(docs, str(tmp_path / "tokens"), tokens.vocabulary())
+    for file in (tmp_path / "tokens").glob("*.parquet"):
+        group = parquet.read_metadata(file).row_group(0)
+        columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
+        assert all(c.has_column_index and c.has_offset_index for c in columns.values())
+        assert "RLE_DICTIONARY" in columns["tokens.list.element"].encodings
+        assert {"DELTA_BINARY_PACKED"} == {e for e in columns["doc_id"].encodings if e.startswith(("DELTA", "PLAIN", "RLE_D"))}
+        assert columns["n_tokens"].total_compressed_size < columns["tokens.list.element"].total_compressed_size
+
+
+def test_unseen_words_are_encoded_like_whole_texts():
+    table = tokens.WordIds(tokens.vocabulary())
+    r = random.Random(3)
+    texts = ["".join(r.choices(["a", "A", "ß", " ", ",", ".", "'s", "\u0301", "é", "\n", "1", "%", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "İ", "Σ"], k=30)) for _ in range(600)]
+    ids = [np.array(table.library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert table.encode([t.encode() for t in texts]) == ids
+    assert table.encode([None, b"", b" \t"]) == [b""] * 3
+
+
 def test_checksums_cover_the_ids_as_unsigned_integers():
     assert tokens._checksums(pa.array([[1, 2], []], pa.list_(pa.int32()))).to_pylist() == [zlib.crc32(b"\1\0\0\0\2\0\0\0"), 0]
 
@@ -125,7 +147,7 @@ def test_bucket_lengths_are_optimal():
 def test_packing_keeps_every_token_within_the_budget(odd):
     rows = packing.pack(odd, tokens.vocabulary(), buckets=3, max_length=64, batch_tokens=256).toPandas()
     table = tokens.word_ids(tokens.vocabulary())
-    assert rows.length.sum() == sum(len(table.encode((t or "").encode())) // 4 + 1 for t in [*ODD_TEXTS, ODD_TEXTS[4]])
+    assert rows.length.sum() == sum(len(ids) // 4 + 1 for ids in table.encode([(t or "").encode() for t in [*ODD_TEXTS, ODD_TEXTS[4]]]))
     assert not rows.duplicated(["bucket_length", "batch", "slot"]).any()
     assert (rows.groupby(["bucket_length", "batch"]).bucket_length.sum() <= 256).all()
 
