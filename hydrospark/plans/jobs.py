@@ -19,7 +19,7 @@ from hydrospark.plans.network import Network
 from hydrospark.session import output_path
 from hydrospark.sources import catalog, ingest
 from hydrospark.sources.store import ReadingsTable, write_table
-from hydrospark.sources.tables import load_tables
+from hydrospark.sources.tables import STATION_SCHEMA, WELL_SCHEMA, load_tables
 
 FORCING_SCHEMA = T.StructType(
     [
@@ -151,41 +151,6 @@ def late_exports(spark: SparkSession, data_dir: str, days: float = merge.LATE_DA
 # Merged readings
 
 
-STATION_SCHEMA = T.StructType(
-    [
-        T.StructField("site", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("instrument", T.StringType()),
-        T.StructField("role", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("export_id", T.LongType()),
-        T.StructField("exported_at", T.TimestampType()),
-        T.StructField("row_pos", T.LongType()),
-    ]
-)
-
-WELL_SCHEMA = T.StructType(
-    [
-        T.StructField("site", T.StringType()),
-        T.StructField("bank", T.StringType()),
-        T.StructField("well", T.StringType()),
-        T.StructField("export_id", T.LongType()),
-        T.StructField("exported_at", T.TimestampType()),
-        T.StructField("row_pos", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("collar_m", T.DoubleType()),
-        T.StructField("reading_m", T.DoubleType()),
-        T.StructField("depth_m", T.DoubleType()),
-        T.StructField("level_m", T.DoubleType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("month_start", T.DateType()),
-        T.StructField("season", T.StringType()),
-    ]
-)
-
-
 def station_readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current pump, rain and stage readings, upserted into a new readings table."""
     net = _net(spark, data_dir)

@@ -38,12 +38,12 @@ def known_sheets(tables: Tables) -> DataFrame:
     )
 
 
-def label_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Non-blank cells joined to their labelled sheet, date cells rendered ``dd/MM/yyyy``."""
+def label_cells(cells: DataFrame, sheets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Non-blank cells joined to their labelled sheet, date cells rendered ``dd/MM/yyyy``; ``keep`` names more columns to pass on."""
     present = cells.filter(F.col("text").isNotNull())
     joined = present.join(sheets, ["export_id", "sheet_pos"], "inner")
     text = F.when(F.col("cell_type") == "d", render_serial_day_first(F.col("text"))).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*CELL_TABLE_COLUMNS)
+    return joined.withColumn("text", text).select(*CELL_TABLE_COLUMNS, *keep)
 
 
 def workbook_ingest(tables: Tables) -> DataFrame:

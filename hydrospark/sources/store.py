@@ -100,13 +100,8 @@ class ReadingsTable:
         manifest = self.manifest()
         if manifest is None:
             return self.spark.createDataFrame([], self.schema)
-        if self.partition_by:
-            data = self.spark.read.option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
-            data = data.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.col("version").cast("int"), F.col("bucket").cast("int"))
-        else:
-            data = self.spark.read.schema(
-                T.StructType(self.schema.fields + [T.StructField("version", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-            ).parquet(f"{self.root}/data")
+        placed = T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+        data = self.spark.read.schema(placed).option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
         current = data.join(F.broadcast(manifest), ["version", "bucket"], "left_semi")
         return current.select(*self.schema.fieldNames())
 
@@ -118,7 +113,8 @@ class ReadingsTable:
         touched buckets' rows into current rows.
         """
         version = self._next_version()
-        new_rows = new_rows.select(*self.schema.fieldNames()).withColumn("bucket", self._bucket())
+        # Stored first: the rows are read several times below, and there may be none of them.
+        new_rows = write_table(new_rows.select(*self.schema.fieldNames()), f"{self.root}/incoming/{new_run_id()}").withColumn("bucket", self._bucket())
         touched = new_rows.select("bucket").distinct()
         stored = self.read().withColumn("bucket", self._bucket())
         replaced = new_rows.select(*self.replace_key).distinct()
@@ -132,10 +128,7 @@ class ReadingsTable:
             .parquet(f"{self.root}/data/version={version}")
         )
         previous = self.manifest()
-        written = self.spark.read.option("basePath", f"{self.root}/data/version={version}").parquet(
-            f"{self.root}/data/version={version}"
-        ).select("bucket").distinct()
-        fresh = written.unionByName(touched).distinct().withColumn("version", F.lit(version))
+        fresh = touched.withColumn("version", F.lit(version))
         if previous is not None:
             fresh = previous.join(fresh.select("bucket"), "bucket", "left_anti").unionByName(fresh.select("version", "bucket"))
         fresh.select(F.col("version").cast("int"), F.col("bucket").cast("int")).coalesce(1).write.mode("errorifexists").parquet(

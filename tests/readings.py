@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from hydrospark.functions.dates import WET_MONTHS
-from hydrospark.plans.incremental import STATION_SCHEMA, WELL_SCHEMA
+from hydrospark.sources.tables import STATION_SCHEMA, WELL_SCHEMA
 
 STAMP = dt.datetime(2024, 4, 1, 15, 23)
 

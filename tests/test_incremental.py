@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from workbooks import BANNER, Workbooks, well_sheet
 
-from hydrospark.plans import incremental
-from hydrospark.plans import jobs
+from hydrospark.plans import incremental, jobs
 from hydrospark.sources.store import CommitLog
 from hydrospark.sources.tables import load_tables
 from hydrospark.streaming import cells
@@ -57,3 +57,66 @@ def test_cell_stream_equals_batch_ingest(spark, small_dir, tmp_path):
 def test_station_stream_equals_batch_merge(spark, small_dir, tmp_path):
     out = cells.station_readings_merge_stream(spark, small_dir, state=str(tmp_path / "stations"))
     assert _same(out, jobs.station_readings_merge(spark, small_dir))
+
+
+class Deliveries:
+    """A folder that the tables of two pump and two well exports reach part by part."""
+
+    def __init__(self, spark, folder):
+        books = Workbooks()
+        flow = ["Data", "Sensor de fluxo(m³/h)"]
+        # The second value is typed as a date by mistake; its stored number still counts.
+        books.sheet(books.export(1, "S", "pumps", "2021-02-01"), 1, "ELF-01", BANNER + [flow, ["01/01/2021", 5], ["02/01/2021", ("d", "44000")]])
+        books.sheet(books.export(2, "S", "pumps", "2021-03-01"), 1, "ELF-01", BANNER + [flow, ["02/01/2021", 7], ["03/01/2021", 8]])
+        books.sheet(books.export(3, "S", "wells", "2021-02-01"), 1, "REMDMN-01", well_sheet([["01/01/2021", 95, 5, 20, 90]]))
+        books.sheet(books.export(4, "S", "wells", "2021-03-01"), 1, "REMDMN-01", well_sheet([["01/01/2021", 95, 4, 20, 91], ["01/05/2021", 95, 3, 20, 92]]))
+        books.sheet(books.export(5, "S", "pumps", "2021-03-01"), 1, "ELF-09", [["no readings here"]])
+        self.tables, self.folder = books.tables(spark), str(folder)
+        for name in ("exports", "export_sheets", "sheet_cells"):
+            self.deliver(name)
+
+    def deliver(self, name: str, *exports: int) -> None:
+        rows = {"exports": self.tables.exports, "export_sheets": self.tables.sheets, "sheet_cells": self.tables.cells}[name]
+        rows.where(rows.export_id.isin(*exports)).coalesce(1).write.mode("append").parquet(f"{self.folder}/{name}.parquet")
+
+
+def test_streams_take_exports_that_arrive_after_their_cells(spark, tmp_path):
+    network = Deliveries(spark, tmp_path / "network")
+    labelled = lambda: cells.cells_stream_ingest(spark, network.folder, state=str(tmp_path / "cells"))
+    merged = lambda: cells.station_readings_merge_stream(spark, network.folder, state=str(tmp_path / "stations"))
+    network.deliver("sheet_cells", 1, 2, 5)
+    network.deliver("export_sheets", 1, 2, 5)
+    network.deliver("exports", 5)
+    assert labelled().count() == 1 and merged().count() == 0
+    network.deliver("exports", 2)
+    assert {(r.date.day, r.value) for r in merged().collect()} == {(2, 7.0), (3, 8.0)}
+    network.deliver("exports", 1)
+    assert _same(labelled(), jobs.workbook_ingest(spark, network.folder))
+    readings = merged()
+    assert {(r.date.day, r.value) for r in readings.collect()} == {(1, 5.0), (2, 7.0), (3, 8.0)}
+    network.deliver("sheet_cells", 3)
+    network.deliver("export_sheets", 3)
+    network.deliver("exports", 3)
+    assert _same(labelled(), jobs.workbook_ingest(spark, network.folder))
+    assert _same(merged(), jobs.station_readings_merge(spark, network.folder))
+
+
+def test_a_date_typed_value_is_merged_alike(spark, tmp_path):
+    network = Deliveries(spark, tmp_path / "network")
+    for name in ("exports", "export_sheets", "sheet_cells"):
+        network.deliver(name, 1)
+    found = cells.station_readings_merge_stream(spark, network.folder, state=str(tmp_path / "stations"))
+    assert {(r.date.day, r.value) for r in found.collect()} == {(1, 5.0), (2, 44000.0)}
+
+
+def test_the_report_takes_cells_that_arrive_after_their_export(spark, tmp_path):
+    network = Deliveries(spark, tmp_path / "network")
+    report = lambda: incremental.well_season_report_incremental(spark, network.folder, state=str(tmp_path / "report"))
+    network.deliver("exports", 3, 4)
+    network.deliver("export_sheets", 3, 4)
+    assert report().count() == 0
+    network.deliver("sheet_cells", 3)
+    assert [(r.wet_mean, r.dry_mean) for r in report().collect()] == [(90.0, None)]
+    network.deliver("sheet_cells", 4)
+    assert [(r.wet_mean, r.dry_mean) for r in report().collect()] == [(91.0, 92.0)]
+    assert _same(report(), jobs.well_season_report(spark, network.folder))

@@ -7,7 +7,7 @@ import itertools
 
 
 from hydrospark.operators import merge
-from hydrospark.plans.incremental import STATION_SCHEMA
+from hydrospark.sources.tables import STATION_SCHEMA
 from hydrospark.sources.store import ReadingsTable
 
 D = dt.date
