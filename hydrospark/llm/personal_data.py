@@ -12,6 +12,7 @@ import functools
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +40,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PROPOSALS = {
     "number": re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}(?![A-Za-z])"),
     "secret": re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"),
-    "contact": re.compile(r"(?<!\w)\w[\w.]{0,63} ?(?:\(at\)|\[at\]|@) ?\w[\w-]{0,63} ?(?:\(dot\)|\[dot\]|\.) ?\w{2,24}(?!\w)"),
 }
+_WRITTEN_DOMAIN = re.compile(r" ?(?:\(at\)|\[at\]|@) ?\w[\w-]*+ ?(?:\(dot\)|\[dot\]|\.) ?\w{2,}+")
 _HINTS = re.compile(r"token|key|secret|passw|pwd|auth|card|account|iban|konto|cuenta|compte|phone|tel|call|mobile|mail|contact|ssn|id", re.I)
 
 
@@ -78,10 +79,24 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _contacts(text: str) -> Iterator[Span]:
+    """Addresses, also written out, found from their sign leftwards."""
+    done = 0
+    for m in _WRITTEN_DOMAIN.finditer(text):
+        start = m.start()
+        while start > done and (text[start - 1].isalnum() or text[start - 1] in "_."):
+            start -= 1
+        while text[start] == "." and start < m.start():
+            start += 1
+        if start < m.start():
+            yield start, m.end(), "contact"
+        done = m.end()
+
+
 def proposals(text: str) -> Iterator[Span]:
     for kind, pattern in _PROPOSALS.items():
-        if kind != "contact" or "@" in text or "at)" in text or "at]" in text:
-            yield from ((*m.span(), kind) for m in pattern.finditer(text))
+        yield from ((*m.span(), kind) for m in pattern.finditer(text))
+    yield from _contacts(text)
 
 
 def traits(text: str, span: Span) -> list[float]:
@@ -89,23 +104,22 @@ def traits(text: str, span: Span) -> list[float]:
     start, end, kind = span
     s, before = text[start:end], text[max(0, start - 24) : start]
     groups = re.findall(r"[0-9]+", s)
-    digits = "".join(groups)[:64]
-    counts = [s.count(c) for c in set(s)] if len(s) <= 512 else [1]
+    digits = "".join(groups)
     return [
         KINDS.index(kind),
-        min(len(s), 512),
+        len(s),
         len(digits),
         len(groups),
         max(map(len, groups), default=0),
         len(groups[0]) if groups else 0,
         len(groups[-1]) if groups else 0,
-        sum(c.isalpha() for c in s[:512]),
-        sum("A" <= c <= "Z" for c in s[:512]),
+        sum(c.isalpha() for c in s),
+        sum("A" <= c <= "Z" for c in s),
         s.count(".") + s.count("/"),
         s.count("-") + s.count(" "),
         float("(" in s),
         float(s[0] == "+"),
-        -sum(c / len(s) * math.log2(c / len(s)) for c in counts) if len(s) <= 512 else 8.0,
+        -sum(c / len(s) * math.log2(c / len(s)) for c in Counter(s).values()),
         float(bool(_HINTS.search(before))),
         float(before[-1:] in ('"', "'", "=", ":")),
         float(len(groups) == 3 and len(digits) <= 8),
@@ -179,9 +193,17 @@ def find_spans(texts: list[str | None], trees: BoostedTrees, threshold: float) -
     offered = [(k, s) for k, t in enumerate(texts) if t for s in proposals(t)]
     score = trees.predict(np.array([traits(texts[k], s) for k, s in offered], float)) if offered else np.zeros(0)
     every = [list(b) for b in base]
+    taken: dict[int, bytearray] = {}  # a byte for each character, 1 in a span
     for i in np.argsort(-score, kind="stable"):
         k, (start, end, kind) = offered[i]
-        if score[i] >= threshold and all(end <= a or b <= start for a, b, _ in every[k]):
+        if score[i] < threshold:
+            break
+        if k not in taken:
+            taken[k] = bytearray(len(texts[k]))
+            for a, b, _ in base[k]:
+                taken[k][a:b] = b"\1" * (b - a)
+        if taken[k].find(1, start, end) < 0:
+            taken[k][start:end] = b"\1" * (end - start)
             every[k].append((start, end, kind))
     return [(b, sorted(e, key=lambda s: (s[0], KINDS.index(s[2])))) for b, e in zip(base, every, strict=True)]
 
@@ -193,7 +215,9 @@ _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), (
 def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of docs with base_spans and spans: start, end (exclusive) and kind in code points.
 
-    NULL and empty texts have none. Input columns of these names are replaced.
+    NULL and empty texts have none; repeated rows have theirs each. Texts are
+    searched whole, in time that grows with their length. Input columns of these
+    names are replaced.
     """
     fitted = model()
 
@@ -210,6 +234,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of docs with every span of the text replaced by its kind in brackets.
 
     All columns stay as they are but for the text; overlapping spans become one.
+    NULL and empty texts stay.
     """
     fitted = model()
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -254,3 +255,27 @@ def test_page_text_without_what_surrounds_it(spark, small_dir):
             assert main_text.main_text(wrapped, weights) == plain
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "<div>" * 3000)], "page_id long, html string")
     assert [(r.page_id, r.text, r.n_chars) for r in main_text.extract(pages, weights).collect() if r.page_id != 3] == [(1, "", 0), (2, "", 0), (4, "", 0)]
+
+
+def test_base_spans_equal_the_plain_patterns():
+    r = random.Random(12)
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and personal_data.luhn(digits(t))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    }
+    for _ in range(6000):
+        text = "".join(r.choices(["1", "25", "4111 1111 1111 1111", ".", "-", " ", "+", "@", "a", "é", "(", "255.", "b.c"], k=r.randint(1, 14)))
+        expected = {(*m.span(), kind) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0])}
+        assert set(personal_data.base_spans(text)) == expected
+
+
+def test_a_text_of_many_numbers_is_searched_in_linear_time():
+    text = " and ".join(f"{k:05}-{k * 7919 % 10**6:06}-{k % 9973:04}" for k in range(60_000)) + " x" + "y" * 90 + " (at) host.example"
+    start = time.process_time()
+    ((_, spans),) = personal_data.find_spans([text], *personal_data.model())
+    assert time.process_time() - start < 60
+    assert len(spans) > 30_000 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    assert (text.index("xy"), "contact") in {(a, kind) for a, _, kind in personal_data.proposals(text)}
