@@ -257,6 +257,45 @@ def test_page_text_without_what_surrounds_it(spark, small_dir):
     assert [(r.page_id, r.text, r.n_chars) for r in main_text.extract(pages, weights).collect() if r.page_id != 3] == [(1, "", 0), (2, "", 0), (4, "", 0)]
 
 
+def test_articles_are_found_without_telling_names(spark, small_dir):
+    pages = [r.html for r in spark.read.parquet(f"{small_dir}/pages.parquet").where("html IS NOT NULL").select("html").collect()]
+    weights = main_text.learn(spark.read.parquet(f"{small_dir}/pages.parquet"))
+    r = random.Random(5)
+    unnamed = lambda page: re.sub('class="[^"]*"', lambda _: f'class="x{r.random():.6f}"', page)
+    texts = [main_text.main_text(p, weights) for p in pages]
+    assert [main_text.main_text(unnamed(p), weights) for p in pages] == texts
+    plain = [unnamed(p).replace("<article", "<div").replace("</article", "</div") for p in pages]
+    assert np.mean([t in main_text.main_text(p, weights) for t, p in zip(texts, plain)]) > 0.97
+
+
+def test_a_short_block_follows_its_neighbours(monkeypatch):
+    weights = [-2.0, 6.0, 0.0, -4.0, 0.0, 0.0, 0.0]  # long texts without links are content
+    long = "one two three four five six seven eight nine ten eleven twelve " * 3
+    page = f"<div><p>{long}</p><p>So it is.</p><p>{long}</p></div><ul><li><a>Home</a></li></ul>"
+    assert [b.text for b, keep in zip(main_text.blocks(page), main_text.label(main_text.blocks(page), weights)) if keep] == [long.strip(), "So it is.", long.strip()]
+    for edge in ("SIBLINGS", "NEIGHBOURS", "CONTAINER"):
+        monkeypatch.setattr(main_text, edge, 0.0)
+    assert main_text.main_text(page, weights) == f"{long.strip()} {long.strip()}"
+
+
+def test_odd_markup_loses_no_text():
+    text = lambda inner: main_text.main_text(f"<article>{inner}</article>", [0.0] * 7)
+    assert text("<p>Energy is <math><mi>E</mi></math> times two.</p>") == "Energy is E times two."
+    assert text(f'<p title="a > b {"x" * 9000} > c">Long value.</p>') == "Long value."
+    assert text('<p class="a"">Stray quote.</p><p class="b">Next.</p>') == "Stray quote. Next."
+    assert text("<p title='open>Never closed.</p>") == "Never closed."
+    assert text("<svg/><p>After a picture.</p></x></div>") == "After a picture."
+    assert main_text.main_text('<form id="all"><nav>Menu</nav><article><p>Inside.</p></article></form>', [0.0] * 7) == "Inside."
+    assert main_text.main_text('<article><p>The text itself.</p></article><div id="comments"><article><p>Nice.</p></article></div>', [0.0] * 7) == "The text itself."
+
+
+def test_a_page_of_a_megabyte_takes_seconds():
+    unit = '<div><p>Some long sentence with quite a few words, about the matter at hand.</p></div><ul><li><a href="/x">Link</a></li></ul>'
+    start = time.monotonic()
+    main_text.main_text(unit * (1_000_000 // len(unit)), [-2.0, 6.0, 0.0, -4.0, 0.0, 0.0, 0.0])
+    assert time.monotonic() - start < 10
+
+
 def test_base_spans_equal_the_plain_patterns():
     r = random.Random(12)
     digits = lambda t: re.sub("[^0-9]", "", t)
