@@ -61,19 +61,44 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
     return weights
 
 
-def _shrunk(rows: DataFrame, by: list[str], prior: Column, name: str) -> DataFrame:
-    """Sum, count and prior weight of the scores of each group.
+def _sample(labels: DataFrame) -> DataFrame:
+    """About a fifth more labelled keys than TRAINING_ROWS, those of the smallest hashes, each label of a key once."""
+    share = min(1.0, 1.2 * TRAINING_ROWS / max(1, labels.count()))
+    known = labels.withColumn("h", F.xxhash64("_key"))
+    return known.where(F.col("h") <= min(int(share * 2**64), 2**64 - 1) - 2**63).distinct()
 
-    The weight is the number of documents whose evidence equals the prior's, from
-    the variance of scores within and between groups, between 1 and 1000.
+
+def _weight(groups: DataFrame, prior: Column) -> DataFrame:
+    """One row: how many documents' evidence the prior of a group is worth (weight).
+
+    From the variance of scores within and between groups, between 1 and 1000.
+    groups: sum (s), count (n) and sum of squares (q) of each one's scores.
     """
-    groups = rows.groupBy(*by).agg(F.sum("p").alias("s"), F.count("*").alias("n"), F.sum(F.col("p") * F.col("p")).alias("q"), F.first(prior).alias("_prior"))
     mean = F.col("s") / F.col("n")
-    spread = groups.agg((F.sum(F.col("q") - mean * F.col("s")) / F.greatest(F.sum("n") - F.count("*"), F.lit(1))).alias("within"), (F.sum(F.col("n") * (mean - F.col("_prior")) ** 2) / F.sum("n")).alias("total"), (F.count("*") / F.sum("n")).alias("per_row"))
+    spread = groups.agg(
+        (F.sum(F.col("q") - mean * F.col("s")) / F.greatest(F.sum("n") - F.count("*"), F.lit(1))).alias("within"),
+        (F.sum(F.col("n") * (mean - prior) ** 2) / F.sum("n")).alias("total"),
+        (F.count("*") / F.sum("n")).alias("per_row"),
+    )
     between = F.col("total") - F.col("within") * F.col("per_row")
-    weight = spread.select(F.when(between > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), F.col("within") / between))).otherwise(F.lit(1000.0)).alias(f"{name}_weight"))
+    return spread.select(F.when(between > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), F.col("within") / between))).otherwise(F.lit(1000.0)).alias("weight"))
+
+
+def _sites(rows: DataFrame, overall: float) -> DataFrame:
+    """Sum, count and prior weight of the scores p of each section and of its host.
+
+    Rows are summed by section first, so that a host with much of the corpus is
+    a few rows from then on.
+    """
+    sections = stored(rows.groupBy("_host", "_section").agg(F.sum("p").alias("s"), F.count("*").alias("n"), F.sum(F.col("p") * F.col("p")).alias("q")), "quality-sections")
+    hosts = sections.groupBy("_host").agg(*[F.sum(c).alias(c) for c in "snq"])
     # One row beside the groups.
-    return groups.join(F.broadcast(weight)).select(*by, F.col("s").alias(f"{name}_sum"), F.col("n").alias(f"{name}_n"), f"{name}_weight")
+    hosts = hosts.join(F.broadcast(_weight(hosts, F.lit(overall)).withColumnRenamed("weight", "host_weight")))
+    hosts = hosts.select("_host", F.col("s").alias("host_sum"), F.col("n").alias("host_n"), "host_weight")
+    host_mean = (F.col("host_sum") + F.lit(overall) * F.col("host_weight")) / (F.col("host_n") + F.col("host_weight"))
+    sections = sections.join(hosts, "_host")
+    sections = sections.join(F.broadcast(_weight(sections, host_mean).withColumnRenamed("weight", "section_weight")))
+    return sections.withColumnsRenamed({"s": "section_sum", "n": "section_n"}).drop("q")
 
 
 def score(docs: DataFrame, labels: DataFrame, host: str = "source", section: str = "lang", key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -87,19 +112,18 @@ def score(docs: DataFrame, labels: DataFrame, host: str = "source", section: str
     """
     rows = measured(docs.select(F.col(key).alias("_key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"), F.coalesce(F.col(section).cast("string"), F.lit("")).alias("_section"), F.col(text).alias("_text")).withColumnRenamed("_text", "text"))
     rows = stored(rows.select("_key", "_host", "_section", features(rows).alias("x")), "quality-features")
-    known = labels.where("quality IN (0, 1)").select(F.col(key).alias("_key"), "quality")
-    sample = rows.join(known, "_key").select("x", "quality", F.xxhash64("_key").alias("h")).orderBy("h").limit(TRAINING_ROWS).toPandas()
+    # At most two labels for each of a bounded number of keys.
+    known = F.broadcast(_sample(labels.where("quality IN (0, 1)").select(F.col(key).alias("_key"), "quality")))
+    sample = rows.join(known, "_key").select("x", "quality", "h").orderBy("h").limit(TRAINING_ROWS).toPandas()
     weights = fit_logistic(np.array(sample.x.tolist(), float).reshape(len(sample), -1), sample.quality.to_numpy(float)) if len(sample) else np.zeros(10)
 
     logit = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     rows = rows.select("_key", "_host", "_section", (1 / (1 + F.exp(-F.greatest(F.lit(-9.0), F.least(F.lit(9.0), logit))))).alias("p"))
     overall = rows.agg(F.avg("p")).first()[0] or 0.5
-    hosts = _shrunk(rows, ["_host"], F.lit(overall), "host")
-    host_mean = (F.col("host_sum") + F.lit(overall) * F.col("host_weight")) / (F.col("host_n") + F.col("host_weight"))
-    sections = _shrunk(rows.join(hosts, "_host").withColumn("_expected", host_mean), ["_host", "_section"], F.col("_expected"), "section")
+    # Written first, so that the join knows its size.
+    placed = rows.join(stored(_sites(rows, overall), "quality-sites"), ["_host", "_section"])
 
     # What a document adds to its own site is taken out again.
-    placed = rows.join(hosts.join(sections, "_host"), ["_host", "_section"])
     without = lambda name, prior: (F.col(f"{name}_sum") - F.col("p") + prior * F.col(f"{name}_weight")) / (F.col(f"{name}_n") - 1 + F.col(f"{name}_weight"))
     placed = placed.withColumn("host_score", without("host", F.lit(overall)))
     placed = placed.withColumn("section_score", without("section", F.col("host_score")))
