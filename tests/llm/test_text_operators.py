@@ -224,6 +224,37 @@ def test_quality_scores_separate_labelled_documents(spark, small_dir, odd):
     assert quality_model.score(odd, labels.limit(0)).where("NOT kept").isEmpty()
 
 
+def test_site_scores_equal_plain_sums(spark, small_dir, odd):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
+    found = quality_model.score(docs, labels).join(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.coalesce("lang", F.lit("")).alias("part")), "doc_id").toPandas()
+    overall = found.own_score.mean()
+
+    def shrunk(by: list[str], prior):
+        sites = found.assign(prior=prior).groupby(by).agg(n=("own_score", "size"), s=("own_score", "sum"), within=("own_score", lambda p: ((p - p.mean()) ** 2).sum()), prior=("prior", "first"))
+        within = sites.within.sum() / max(sites.n.sum() - len(sites), 1)
+        between = (sites.n * (sites.s / sites.n - sites.prior) ** 2).sum() / sites.n.sum() - within * len(sites) / sites.n.sum()
+        weight = min(1000.0, max(1.0, within / between)) if between > 0 else 1000.0
+        return found[by].merge(sites.reset_index(), on=by), weight
+
+    host, host_weight = shrunk(["host"], overall)
+    part, part_weight = shrunk(["host", "part"], (host.s + overall * host_weight) / (host.n + host_weight))
+    host_score = (host.s - found.own_score + overall * host_weight) / (host.n - 1 + host_weight)
+    part_score = (part.s - found.own_score + host_score * part_weight) / (part.n - 1 + part_weight)
+    assert np.allclose(found.host_score, host_score) and np.allclose(found.section_score, part_score)
+    odds = found.own_score / (1 - found.own_score) * part_score / (1 - part_score) / (overall / (1 - overall))
+    assert np.allclose(found.quality_score, odds / (1 + odds))
+
+
+def test_a_site_can_change_a_verdict(spark):
+    # Made-up texts: good ones are prose, bad ones shout; the doubtful text is a bit of both.
+    good, bad, doubtful = "The river rose slowly after the rain had ended. " * 5, "BUY NOW!!! 100% $$$ WIN " * 5, "The river ROSE slowly!! after $ 20 days of rain. "
+    texts = [(k, text, host, "en") for k, (text, host) in enumerate([(good, "fine"), (bad, "poor")] * 60)] + [(998, doubtful, "fine", "en"), (999, doubtful, "poor", "en")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string, lang string")
+    labels = docs.where("doc_id < 120").select("doc_id", (F.col("source") == "fine").cast("int").alias("quality"))
+    fine, poor = quality_model.score(docs, labels).where("doc_id > 900").orderBy("doc_id").collect()
+    assert np.isclose(fine.own_score, poor.own_score) and fine.kept and not poor.kept
+
+
 def test_personal_data_formats_and_redaction(spark, odd):
     text = "mail a.b@c.org or +1 (999) 555-0100, host 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111; on 2021-03-05 token = \"9f8e7d6c5b4a39281706f5e4d3c2b1a09f8e7d6c\""
     assert [(text[a:b], k) for a, b, k in personal_data.base_spans(text)] == [("a.b@c.org", "email"), ("+1 (999) 555-0100", "phone"), ("10.0.0.25", "ip"), ("4111 1111 1111 1111", "card")]
