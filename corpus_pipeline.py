@@ -7,6 +7,7 @@ in the shared checkpoint folder, so that a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrospark.llm.decontamination import without_leaks
 from hydrospark.llm.near_duplicates import near_duplicates
@@ -19,7 +20,8 @@ from hydrospark.llm.tokens import vocabulary
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule or come from a host that mostly fails; NULL and empty texts fail."""
-    return judge(docs).where("kept").select(docs.columns)
+    rows = docs.select("text", "source", F.struct("*").alias("row"))  # measures don't replace columns of their names
+    return judge(rows).where("kept").select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
