@@ -119,7 +119,7 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
     """
     rows = measured(docs)
     rates = stored(host_rates(rows, host).select("_host", "host_rate"), "host-rates")  # its size decides the kind of join
-    joined = rows.drop("host_rate", "kept").join(rates, rows[host].eqNullSafe(rates["_host"]), "left").drop("_host")
+    joined = rows.drop("host_rate", "kept").join(rates, rows[host].eqNullSafe(rates["_host"]), "left").drop(rates["_host"])
     return joined.withColumn("kept", ~F.col("rule_failed") & (F.col("host_rate") <= max_host_rate))
 
 

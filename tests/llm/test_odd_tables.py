@@ -56,3 +56,8 @@ def test_stages_on_empty_and_clashing_documents(spark, small_dir, empty_dir, nam
         assert more.columns == docs.columns + CLASHING
         assert more.where(" OR ".join(f"{c} != '{c}'" for c in CLASHING)).isEmpty()
     assert sorted(map(str, more.select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+
+def test_verdicts_keep_other_columns(spark):
+    docs = spark.createDataFrame([(1, "one two three", "a.example", "mine")], "doc_id long, text string, source string, _host string")
+    assert [(r._host, r.n_words, r.kept) for r in quality_rules.judge(docs).collect()] == [("mine", 3, False)]
