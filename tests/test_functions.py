@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from hydrospark.functions.dates import parse_day_first, render_serial_day_first
+from hydrospark.functions.dates import day_first_text_to_date, parse_day_first, render_serial_day_first, serial_to_date
 from hydrospark.functions.numbers import parse_number
 from hydrospark.functions.stats import correlation_label, decimal_text, t_test_p
 from hydrospark.functions.text import snake_name, strip_ws
@@ -125,3 +125,21 @@ def test_t_test_p_matches_integration(spark, r, n):
 def test_t_test_p_edges(spark):
     got = _one(spark, t_test_p(F.col("r"), F.col("n")), [(1.0, 5), (-1.0, 6), (None, 9), (0.5, 2)], "r double, n bigint")
     assert got == [0.0, 0.0, None, None]
+
+
+def test_day_first_dates_are_read_from_few_uses_of_the_text(spark):
+    expression = str(day_first_text_to_date(F.col("cell_text"), trimmed=True))
+    assert expression.count("cell_text") <= 6
+    texts = [" 5/3/21 ", "05.03.2021", "29-02-2023", "29/2/24", "1/1/68", "1/1/69", "2021-03-05", "5/3/021", "0/1/2021", "1/13/2021", " 31/12/1999~", "~", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(day_first_text_to_date(F.col("t")).alias("d")).collect()
+    march = dt.date(2021, 3, 5)
+    assert [r.d for r in found] == [march, march, None, dt.date(2024, 2, 29), dt.date(2068, 1, 1), dt.date(1969, 1, 1), *[None] * 8]
+
+
+def test_serials_and_numbers_at_the_ends_of_their_ranges(spark):
+    texts = ["0", "44000", "44000.75", "1999999", "2958465", "2958466", "0000044000", "1e3", "9" * 400, "-.5", " 7 ", "1,5", "Infinity"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select(serial_to_date(F.col("t")).cast("string").alias("d"), parse_number(F.col("t")).alias("n")).collect()
+    june = "2020-06-18"
+    assert [r.d for r in found] == ["1899-12-30", june, june, "7375-10-22", "9999-12-31", None, june, None, None, None, "1900-01-06", None, None]
+    assert [r.n for r in found] == [0, 44000, 44000.75, 1999999, 2958465, 2958466, 44000, 1000, None, -0.5, 7, None, None]
