@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import itertools
 import math
 
@@ -100,6 +101,12 @@ def test_level_outliers_by_hand(spark):
     assert found.limit == pytest.approx(0.44478)
 
 
+def test_level_outliers_sort_each_window_a_few_times(spark):
+    found = outliers.level_outliers(stations(spark, []), wells(spark, [("S", "left", "W", 1, 1, D(2021, 1, 1), None, 1.0)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"(?:sort_array|array_sort)\(", plan)) <= 6
+
+
 def test_pumped_volume_is_spread_over_days_and_cut_at_resets(spark):
     days = [(D(2021, 1, 30), 100.0), (D(2021, 1, 30), 90.0), (D(2021, 2, 3), 130.0), (D(2021, 2, 5), 20.0), (D(2021, 2, 6), 20.0), (D(2021, 2, 7), None), (None, 5.0)]
     meters = spark.createDataFrame([("S", "P1", d, v) for d, v in days] + [("S", "P2", D(2021, 1, 1), 7.0)], "site string, instrument string, date date, value double")
