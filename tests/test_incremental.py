@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from workbooks import BANNER, Workbooks, well_sheet
 
 from hydrospark.plans import incremental, jobs
+from hydrospark.session import checkpoint_root
 from hydrospark.sources.store import CommitLog
 from hydrospark.sources.tables import load_tables
 from hydrospark.streaming import cells
@@ -120,3 +123,23 @@ def test_the_report_takes_cells_that_arrive_after_their_export(spark, tmp_path):
     network.deliver("sheet_cells", 4)
     assert [(r.wet_mean, r.dry_mean) for r in report().collect()] == [(91.0, 92.0)]
     assert _same(report(), jobs.well_season_report(spark, network.folder))
+
+
+def test_the_refresh_writes_one_file_for_each_hydrograph(spark, tmp_path):
+    network = Deliveries(spark, tmp_path / "network")
+    for name in ("exports", "export_sheets", "sheet_cells"):
+        network.deliver(name, 1, 2, 3, 4)
+    summary = incremental.network_refresh(spark, network.folder, state=str(tmp_path / "state"))
+    assert [(r.well, r.wet_mean) for r in summary.collect()] == [("REMDMN-01", 91.0)]
+    (chart,) = (tmp_path / "state/products/hydrographs").glob("*/chart_id=*")
+    assert len(list(chart.glob("part-*"))) == 1
+
+
+def test_the_pumping_response_parses_the_cells_once(spark, tmp_path):
+    network = Deliveries(spark, tmp_path / "network")
+    for name in ("exports", "export_sheets", "sheet_cells"):
+        network.deliver(name, 1, 2, 3, 4)
+    stored = lambda: len(list(Path(checkpoint_root(spark).removeprefix("file:")).glob("hydrospark-out/typed-rows-*")))
+    before = stored()
+    assert [r.n_high + r.n_low for r in jobs.pumping_response(spark, network.folder).collect()] == [0]
+    assert stored() == before + 1
