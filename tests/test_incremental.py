@@ -143,3 +143,14 @@ def test_the_pumping_response_parses_the_cells_once(spark, tmp_path):
     before = stored()
     assert [r.n_high + r.n_low for r in jobs.pumping_response(spark, network.folder).collect()] == [0]
     assert stored() == before + 1
+
+
+def test_well_products_merge_stored_readings(spark, tmp_path):
+    network = Deliveries(spark, tmp_path / "network")
+    for name in ("exports", "export_sheets", "sheet_cells"):
+        network.deliver(name, 1, 2, 3, 4)
+    stored = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("hydrospark-out/cleaned-wells-*"))
+    before = stored()
+    assert [r.well for r in jobs.band_limits(spark, network.folder).collect()] == ["REMDMN-01"]
+    (rows,) = stored() - before
+    assert spark.read.parquet(str(rows)).count() == 3
