@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.operators.merge import WELL_KEY
@@ -20,31 +21,70 @@ MAX_LAG = 4
 MAX_DISTANCE = 0.1
 
 
-def donor_lines(series: DataFrame, min_weeks: int = MIN_COMMON_WEEKS) -> DataFrame:
-    """Least-squares line of every well on each other well of its site, with its standard error.
+def _week() -> Column:
+    """Number of a row's week; equal weeks have the same ``week_key``."""
+    return F.col("year") * 100 + F.col("week")
 
-    The pairs of a site's wells meet week by week and are summed up before they
-    are shuffled by pair.
+
+def _packed(series: DataFrame, *columns: Column) -> DataFrame:
+    """One row for each well, with its known levels in ``weeks`` and ``levels``.
+
+    Wells of a site lie together and are compared there, so their series are
+    small to move but much work; hence the fixed number of partitions.
     """
-    known = series.filter(F.col("level").isNotNull()).select("site", "bank", "well", "week_key", "level")
-    donors = known.select("site", "week_key", F.col("bank").alias("donor_bank"), F.col("well").alias("donor"), F.col("level").alias("x"))
-    other = (F.col("well") != F.col("donor")) | (F.col("bank") != F.col("donor_bank"))
-    sums = (
-        known.join(donors, ["site", "week_key"])
-        .filter(other)
-        .groupBy(*WELL_KEY, "donor_bank", "donor")
-        .agg(
-            F.count(F.lit(1)).alias("weeks"), (F.max("x") - F.min("x")).alias("span"), F.avg("x").alias("mean_x"), F.avg("level").alias("mean_y"),
-            F.regr_sxx("level", "x").alias("sxx"), F.regr_syy("level", "x").alias("syy"), F.regr_sxy("level", "x").alias("sxy"),
-        )
-        .filter((F.col("weeks") >= min_weeks) & (F.col("span") > MIN_SPAN))
-    )
-    residual = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-    slope = F.col("sxy") / F.col("sxx")
-    return sums.select(
-        *WELL_KEY, "donor_bank", "donor", slope.alias("slope"), (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-        F.sqrt(residual / (F.col("weeks") - 2)).alias("error_m"),
-    )
+    known = F.array_sort(F.collect_list(F.when(F.col("level").isNotNull(), F.struct(_week().alias("week"), "level"))))
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wells = series.groupBy(*WELL_KEY).agg(known.alias("s"), *columns)
+    return wells.withColumns({"weeks": F.col("s.week"), "levels": F.col("s.level")}).drop("s").repartition(parts, "site")
+
+
+def donor_line(y: np.ndarray, x: np.ndarray) -> tuple[float, float, float] | None:
+    """Standard error, intercept and slope of the least-squares line of y on x; None where x hardly varies."""
+    if np.ptp(x) <= MIN_SPAN:
+        return None
+    dx, dy = x - x.mean(), y - y.mean()
+    slope = (dx @ dy) / (dx @ dx)
+    residual = max(dy @ dy - slope * (dx @ dy), 0.0)
+    return math.sqrt(residual / (len(x) - 2)), y.mean() - slope * x.mean(), slope
+
+
+def donor_estimates(series: DataFrame, min_weeks: int = MIN_COMMON_WEEKS) -> DataFrame:
+    """What the best donor's line gives for each week in which a well lacks a level: ``best`` by well and ``gap``.
+
+    A well meets the packed series of its site's wells one after another. Only
+    the estimates chosen from them are shuffled, not every pair's weeks.
+    """
+    wells = _packed(series, F.collect_set(F.when(F.col("level").isNull(), _week())).alias("gaps"))
+    donors = wells.select("site", F.col("bank").alias("donor_bank"), F.col("well").alias("donor"), F.col("weeks").alias("donor_weeks"), F.col("levels").alias("x"))
+    # A left join keeps the donors of a well next to each other, whichever way it runs.
+    pairs = wells.filter(F.size("gaps") > 0).join(donors, "site", "left")
+
+    def chosen(well: tuple, gaps: np.ndarray, lines: list[tuple]) -> Iterator[tuple]:
+        for order, donor, _, error, intercept, slope, weeks, x in sorted(lines, key=lambda line: line[:3]):
+            covered, _, at = np.intersect1d(gaps, weeks, assume_unique=True, return_indices=True)
+            yield from ((*well, int(week), order, donor, error, intercept + slope * level) for week, level in zip(covered, x[at]))
+            gaps = np.setdiff1d(gaps, covered, assume_unique=True)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [*WELL_KEY, "gap", "order", "donor", "error_m", "estimate"]
+        last, gaps, lines = None, None, []
+        for batch in batches:
+            found = []
+            for r in batch.itertuples(index=False):
+                well = (r.site, r.bank, r.well)
+                if well != last:
+                    found += chosen(last, gaps, lines)
+                    last, gaps, lines = well, r.gaps, []
+                if r.donor is None or (r.donor_bank, r.donor) == well[1:]:
+                    continue
+                _, i, j = np.intersect1d(r.weeks, r.donor_weeks, assume_unique=True, return_indices=True)
+                if len(i) >= min_weeks and (line := donor_line(r.levels[i], r.x[j])):
+                    lines.append((round(line[0], 6), r.donor, r.donor_bank or "", *line, r.donor_weeks, r.x))
+            yield pd.DataFrame(found, columns=columns)
+        yield pd.DataFrame(list(chosen(last, gaps, lines)), columns=columns)
+
+    offers = pairs.mapInPandas(compare, "site string, bank string, well string, gap int, order double, donor string, error_m double, estimate double")
+    return offers.groupBy(*WELL_KEY, "gap").agg(F.min(F.struct("order", "donor", "error_m", "estimate")).alias("best"))
 
 
 def fill_gaps(series: DataFrame, min_weeks: int = MIN_COMMON_WEEKS) -> DataFrame:
@@ -55,13 +95,8 @@ def fill_gaps(series: DataFrame, min_weeks: int = MIN_COMMON_WEEKS) -> DataFrame
     no donor covers. Estimates rest on measured levels only. Errors are compared
     at 6 decimals, equal ones go to the first name.
     """
-    missing = series.filter(F.col("level").isNull()).select(*WELL_KEY, "date", "week_key")
-    donors = series.filter(F.col("level").isNotNull()).select("site", "week_key", F.col("bank").alias("donor_bank"), F.col("well").alias("donor"), F.col("level").alias("x"))
-    lines = donor_lines(series, min_weeks)
-    offers = missing.join(lines, WELL_KEY).join(donors, ["site", "week_key", "donor_bank", "donor"])
-    offer = F.struct(F.round("error_m", 6).alias("order"), "donor", "error_m", (F.col("intercept") + F.col("slope") * F.col("x")).alias("estimate"))
-    best = offers.groupBy(*WELL_KEY, "date").agg(F.min(offer).alias("best"))
-    return series.join(best, [*WELL_KEY, "date"], "left").select(
+    gap = F.when(F.col("level").isNull(), _week())
+    return series.withColumn("gap", gap).join(donor_estimates(series, min_weeks), [*WELL_KEY, "gap"], "left").select(
         *WELL_KEY, "date", F.coalesce("level", "best.estimate").alias("level"), F.col("best.donor").alias("donor"), F.col("best.error_m").alias("error_m")
     )
 
@@ -98,10 +133,7 @@ def similar_wells(series: DataFrame, min_weeks: int = MIN_COMMON_WEEKS, lag: int
     pairs whose lower bound from running ranges lets them pass, so no pair is
     missed. A well travels as one row with its whole weekly series.
     """
-    week = F.col("year") * 100 + F.col("week")
-    known = series.filter(F.col("level").isNotNull())
-    wells = known.groupBy(*WELL_KEY).agg(F.array_sort(F.collect_list(F.struct(week.alias("week"), "level"))).alias("s")).filter(F.size("s") >= min_weeks)
-    packed = wells.select("site", "well", F.col("s.week").alias("weeks"), F.col("s.level").alias("levels"))
+    packed = _packed(series).filter(F.size("weeks") >= min_weeks)
     first, second = (packed.select("site", *[F.col(c).alias(f"{c}_{side}") for c in ("well", "weeks", "levels")]) for side in "ab")
     pairs = first.join(second, "site").filter(F.col("well_a") < F.col("well_b"))
 

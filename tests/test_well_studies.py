@@ -216,3 +216,11 @@ def test_similar_wells_equal_the_full_alignment(spark):
     assert set(found) == {pair for pair, distance in expected.items() if distance <= 0.1} >= {("a", "b")}
     assert found["a", "b"].distance_m == pytest.approx(expected["a", "b"]) and found["a", "b"].weeks == 70
     assert found["a", "b"].offset_m == pytest.approx(np.mean(series["a"]) - np.mean(series["b"]))
+
+
+def test_gap_estimates_leave_one_row_for_each_missing_week(spark):
+    r = np.random.default_rng(3)
+    base = r.normal(size=60)
+    series = {name: list(base * (k + 1)) for k, name in enumerate("abcd")} | {"own": [None, None, *base[2:]]}
+    found = neighbours.donor_estimates(_weekly(spark, series)).collect()
+    assert sorted((f.well, f.gap, f.best.donor) for f in found) == [("own", 202001, "a"), ("own", 202002, "a")]
