@@ -82,6 +82,8 @@ def test_repeated_rows(spark):
     net = Network(wb.tables(spark))
     got = [(r.first_row, r.copies, r.instrument) for r in cleaning.repeated_rows(net.layout, net.tables.cells).collect()]
     assert got == [(4, 3, "TA-01")]
+    # Only rows that look alike are compared cell by cell.
+    assert sorted(r.row_pos for r in cleaning.suspected_rows(net.tables.cells).collect()) == [4, 5, 7]
 
 
 def test_sheet_catalog_roles(spark):
