@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hydrospark.operators import align, correlate, describe, sheets, trend
 from hydrospark.plans import incremental, jobs
-from hydrospark.sources import ingest
+from hydrospark.plans.network import Network
+from hydrospark.sources import ingest, store
 from hydrospark.sources.tables import TABLE_FILES, load_tables
 
 
@@ -106,3 +107,15 @@ def test_large_sheets_are_joined_by_block_of_rows(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("block" in line for line in exchanges)
+
+
+def test_well_products_read_only_the_cells_of_wells(spark, small_dir, monkeypatch):
+    full = load_tables(spark, small_dir)
+    own = ingest.exports_of_kind(full, "wells")
+    ids = [r.export_id for r in full.exports.where("kind = 'wells'").collect()]
+    assert ids and own.cells.count() == full.cells.where(F.col("export_id").isin(ids)).count() < full.cells.count()
+    means = Network(own).monthly_well_mean.select("site", "bank", "well", "month", "n_levels")
+    assert _same(Network(full).monthly_well_mean.select(*means.columns), means)
+    # With too many exports to broadcast, the cells of other exports only leave later.
+    monkeypatch.setattr(store, "BROADCAST_ROWS", 0)
+    assert _same(means, Network(ingest.exports_of_kind(full, "wells")).monthly_well_mean)
