@@ -27,8 +27,8 @@ from hydrospark.session import output_path
 
 #: Id appended to every document.
 END_ID = 2
-#: Where punctuation follows a letter; the vocabulary never joins the two to one piece.
-_CUT = re.compile(rb"(?<=[a-z])(?=[,.;:!?*%$&#\"])")
+#: Punctuation that follows a letter; the vocabulary never joins the two to one piece. The search skips from mark to mark.
+_CUT = re.compile(rb"[,.;:!?*%$&#\"](?<=[a-z].)")
 _GENERATION = 150_000
 #: Texts whose unseen words are encoded together.
 TEXTS_TOGETHER = 500
@@ -80,7 +80,7 @@ class WordIds:
         if not text:
             return []
         low = text.lower() if self.any_case else text
-        return text.split() if any(t in low for t in self.special) else _CUT.sub(b" ", low).split()
+        return text.split() if any(t in low for t in self.special) else _CUT.sub(rb" \g<0>", low).split()
 
     def _model_ids(self, words: list[bytes]) -> list[bytes]:
         tokenize = self.model.tokenize
