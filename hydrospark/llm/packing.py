@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.llm.storage import stored
-from hydrospark.llm.tokens import TEXTS_TOGETHER, vocabulary, word_ids
+from hydrospark.llm.tokens import vocabulary, word_ids
 
 BUCKETS = 16
 MAX_LENGTH = 8192
@@ -74,9 +74,7 @@ def pack(docs: DataFrame, tokenizer: str, buckets: int = BUCKETS, max_length: in
     """
 
     def count(texts: pa.Array) -> pa.Array:
-        table = word_ids(tokenizer)
-        parts = (texts[k : k + TEXTS_TOGETHER].to_pylist() for k in range(0, len(texts), TEXTS_TOGETHER))
-        return pa.array([len(ids) // 4 + 1 for part in parts for ids in table.encode(part)], pa.int64())
+        return pa.array(word_ids(tokenizer).lengths(texts) + 1)
 
     rows = docs.select(F.col(key).alias("_key"), F.arrow_udf(count, "long")(F.col(text).cast("binary")).alias("n"))
     segment = F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / max_length).cast("int"))).alias("segment")

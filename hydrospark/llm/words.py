@@ -49,8 +49,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def pieces(texts: pa.Array, most: int = 60_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and text offsets of stretches of a binary array, of at most so many texts; NULL counts as empty."""
+def pieces(texts: pa.Array, most: int = 60_000, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and text offsets of stretches of a binary array, of at most so many texts and bytes; NULL counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -63,7 +63,7 @@ def pieces(texts: pa.Array, most: int = 60_000) -> Iterator[tuple[np.ndarray, np
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), first + most, len(texts))
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

@@ -131,6 +131,19 @@ def test_unseen_words_are_encoded_like_whole_texts():
     assert table.encode([None, b"", b" \t"]) == [b""] * 3
 
 
+def test_remembered_words_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 6)
+    table, unseen = tokens.WordIds(tokens.vocabulary()), []
+    monkeypatch.setattr(table, "_encoded", lambda words, encoded=table._encoded: unseen.append(words) or encoded(words))
+    long = "x" * (tokens.LONGEST_KNOWN + 1)
+    texts = pa.array([f"Olá, the café. {long}".encode(), None, b"the the,"], pa.binary())
+    expected = [len(table.library.encode((t or b"").decode(), add_special_tokens=False).ids) for t in texts.to_pylist()]
+    assert [table.lengths(texts).tolist() for _ in range(2)] == [expected] * 2
+    assert table.lengths(pa.array([b"one two three four"], pa.binary())).tolist() == [4]
+    assert [len(words) for words in unseen] == [6, 1, 4]  # the long word is not remembered
+    assert len(table.known) == len(table.known_ids) == 6
+
+
 def test_checksums_cover_the_ids_as_unsigned_integers():
     assert tokens._checksums(pa.array([[1, 2], []], pa.list_(pa.int32()))).to_pylist() == [zlib.crc32(b"\1\0\0\0\2\0\0\0"), 0]
 
